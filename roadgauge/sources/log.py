@@ -18,16 +18,12 @@ from roadgauge.functions.timeparse import format_utc_micros, parse_iso_timestamp
 _FIELD = r'("(?:[^"]|"")*"|[^,"]*)'
 RECORD_PATTERN = "^" + ",".join([_FIELD] * len(LOG_HEADER_FIELDS)) + "$"
 _INT_FIELDS = ("bus", "car", "motorbike", "total_vehicles", "traffic_status", "truck")
+_CSV_SCHEMA = ", ".join(f"{n} string" for n in LOG_HEADER_FIELDS)
+_CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE", "nullValue": "\u0000"}
 LOG_COLUMNS = ("file_name", "line_no", "location", "ts", "car", "motorbike", "bus", "truck",
                "total_vehicles", "traffic_status")
 
 
-def _unquote(field: Column) -> Column:
-    quoted = field.startswith('"')
-    inner = F.substring(field, F.lit(2), F.length(field) - 2)
-    return F.when(quoted, F.regexp_replace(inner, '""', '"')).otherwise(field)
-
-
 def _digits_int(field: Column) -> Column:
     """Decimal digits only, fitting in 32 bits; else null."""
     return F.when(field.rlike(r"^[0-9]+$"), field.try_cast("long")).cast("long")
@@ -38,10 +34,9 @@ def parse_log_lines(lines: DataFrame) -> DataFrame:
     distinct = lines.dropDuplicates(["file_name", "line_no"])
     body = distinct.where((F.col("line") != F.lit(LOG_HEADER)) & ~F.col("line").rlike(r"^\s*$"))
     shaped = F.col("line").rlike(RECORD_PATTERN)
-    fields = {
-        name: F.when(shaped, _unquote(F.regexp_extract("line", RECORD_PATTERN, i + 1)))
-        for i, name in enumerate(LOG_HEADER_FIELDS)
-    }
+    # The pattern checks the record's shape once; Spark's CSV parser then splits and unquotes it.
+    parsed_csv = F.from_csv(F.col("line"), _CSV_SCHEMA, _CSV_OPTIONS)
+    fields = {name: F.when(shaped, F.coalesce(parsed_csv[name], F.lit(""))) for name in LOG_HEADER_FIELDS}
     ints = {n: _digits_int(fields[n]) for n in _INT_FIELDS}
     parsed = body.select(
         "file_name", "line_no", "line",
