@@ -412,3 +412,26 @@ def evaluate_bundle_on_log(spark: SparkSession, folder: str) -> DataFrame:
     return names.join(agg, "split", "left").select(
         "split", F.coalesce("samples", F.lit(0)).cast("bigint").alias("samples"), "accuracy", "log_loss"
     )
+
+
+# ---- training ---------------------------------------------------------------
+
+def train_forecaster(spark: SparkSession, folder: str, bundle_folder: str, max_epochs: int = 100,
+                     patience: int = 10) -> DataFrame:
+    """Train the next-grade classifier across executors on the log's samples and write the bundle.
+
+    Returns one row per epoch run with training and validation loss and accuracy.
+    """
+    from roadgauge.constants import FEATURES
+    from roadgauge.operators import trainer
+
+    rows = read_traffic_log(spark, folder)
+    scaler = training.fit_scaler(rows)
+    labels = training.fit_labels(rows)
+    mean, scale = training.collect_stats(scaler)
+    label_list = training.collect_labels(labels)
+    samples = training.with_label_index(training.raw_samples(rows, mean, scale), label_list)
+    best, history = trainer.train(spark, samples, k=len(label_list), n_features=len(FEATURES),
+                                  max_epochs=max_epochs, patience=patience)
+    trainer.save_bundle(spark, best, scaler, labels, list(FEATURES), bundle_folder)
+    return history
