@@ -278,8 +278,7 @@ def fit_label_dictionary(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_training_samples(spark: SparkSession, folder: str) -> DataFrame:
     rows = read_traffic_log(spark, folder)
-    mean, scale = training.collect_stats(training.fit_scaler(rows))
-    labels = training.collect_labels(training.fit_labels(rows))
+    mean, scale, labels = training.fit_all(rows)
     s = training.raw_samples(rows, mean, scale)
     return training.with_label_index(s, labels).select(
         "file_name", "sample_no", "start_ts", "x", "label", "y", "split"
@@ -428,8 +427,7 @@ def train_forecaster(spark: SparkSession, folder: str, bundle_folder: str, max_e
     rows = read_traffic_log(spark, folder)
     scaler = training.fit_scaler(rows)
     labels = training.fit_labels(rows)
-    mean, scale = training.collect_stats(scaler)
-    label_list = training.collect_labels(labels)
+    mean, scale, label_list = training.fit_all(rows)
     samples = training.with_label_index(training.raw_samples(rows, mean, scale), label_list)
     best, history = trainer.train(spark, samples, k=len(label_list), n_features=len(FEATURES),
                                   max_epochs=max_epochs, patience=patience)
