@@ -5,25 +5,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One Parquet table `<folder>/<name>.parquet`, spread over the cluster's cores.
-
-    A file with a single row group scans as one task, which would make the
-    first stage (JSON decoding, regex parsing) single-threaded. When the scan
-    has fewer splits than the default parallelism it is redistributed once;
-    a large table already scans as many splits and is left alone, so this
-    never adds a shuffle at scale.
-    """
-    df = spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
-    target = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        # Hash of the whole row: deterministic, so a retried task sees the same
-        # rows, without the sort a round-robin redistribution needs for that.
-        df = df.repartition(target, F.xxhash64(*df.columns))
-    return df
+    """One Parquet table `<folder>/<name>.parquet`, as a plain scan: filters and column choices reach the files."""
+    return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
 
 
 def use_utc(spark: SparkSession) -> None:
