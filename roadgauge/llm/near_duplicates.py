@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadgauge._shipping import ship_by_value
-from roadgauge.llm.common import WORD, stored, table
+from roadgauge.llm.common import stored, table
+from roadgauge.llm.language_model import word_hashes
 
 SHINGLE = 5
 BANDS, ROWS = 9, 4
@@ -32,14 +33,13 @@ RARE = 0.01
 
 def shingles(text: str) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the distinct five-word shingles and how often each occurs; a shorter text is one shingle."""
-    words = WORD.findall(text.lower())
-    if not words:
+    h = word_hashes([text])[0][:-1]
+    if not len(h):
         return np.empty(0, np.uint64), np.empty(0)
-    h = pd.util.hash_array(np.array(words, object), categorize=False)
-    size = min(SHINGLE, len(words))
-    mixed = np.zeros(len(words) - size + 1, np.uint64)
+    size = min(SHINGLE, len(h))
+    mixed = np.zeros(len(h) - size + 1, np.uint64)
     for i in range(size):
-        mixed = (mixed ^ h[i : len(words) - size + 1 + i]) * np.uint64(0x9E3779B97F4A7C15)
+        mixed = (mixed ^ h[i : len(h) - size + 1 + i]) * np.uint64(0x9E3779B97F4A7C15)
         mixed ^= mixed >> np.uint64(29)
     found, counts = np.unique(mixed, return_counts=True)
     return found, counts.astype(float)
@@ -88,44 +88,47 @@ class Weigher:
         return float(both / (a[1].sum() + b[1].sum() - both))
 
 
-def _gamma_quantiles(n: int) -> np.ndarray:
-    """The n midpoint quantiles of the gamma distribution of shape 2: where 1 - (1 + x) exp(-x) reaches each."""
-    wanted = (np.arange(n) + 0.5) / n
-    low, high = np.zeros(n), np.full(n, 60.0)
-    for _ in range(60):
-        x = (low + high) / 2
-        below = 1 - (1 + x) * np.exp(-x) < wanted
-        low, high = np.where(below, x, low), np.where(below, high, x)
-    return (low + high) / 2
-
-
 class Sampler:
-    """Draws BANDS * ROWS shingles of a weighted set, each consistently over all sets."""
+    """Draws BANDS * ROWS shingles of a weighted set, each consistently over all sets.
+
+    For each draw a shingle's hash picks one of 65,536 random triples (r, c,
+    beta); the shingle with the smallest value wins, ties going to the smaller
+    hash. At weight 1, which most shingles have, that value is in a table.
+    """
 
     def __init__(self, seed: int = 7):
         rng = np.random.default_rng(seed)
         self.factors = rng.integers(1, 1 << 63, (BANDS * ROWS, 1), np.uint64) * np.uint64(2) + np.uint64(1)
-        self.r = _gamma_quantiles(1 << 12).astype(np.float32)
-        self.log_c = np.log(_gamma_quantiles(1 << 16)).astype(np.float32)
+        self.r, self.beta = rng.gamma(2.0, size=1 << 16), rng.random(1 << 16)
+        self.log_c = np.log(rng.gamma(2.0, size=1 << 16))
+        self.plain = self.value(np.arange(1 << 16), 0.0)[0].astype(np.float32)
+
+    def value(self, triple: np.ndarray, log_weight: np.ndarray | float) -> tuple[np.ndarray, np.ndarray]:
+        """What the draw compares, and the level of the weight that is drawn with the shingle."""
+        r, beta = self.r[triple], self.beta[triple]
+        level = np.floor(log_weight / r + beta)
+        return self.log_c[triple] - r * (level - beta + 1), level
 
     def draws(self, found: np.ndarray, weights: np.ndarray) -> np.ndarray:
         best = np.full(len(self.factors), np.inf, np.float32)
         out = np.zeros(len(self.factors), np.uint64)
         rows = np.arange(len(self.factors))
-        logs = np.log(weights).astype(np.float32)
-        for at in range(0, len(found), 2048):
-            h = found[at : at + 2048]
-            x = h * self.factors
-            r = self.r[x >> np.uint64(52)]
-            beta = (x >> np.uint64(20) & np.uint64(0xFFFF)).astype(np.float32) / np.float32(65536)
-            t = np.floor(logs[at : at + 2048] / r + beta)
-            a = self.log_c[x >> np.uint64(36) & np.uint64(0xFFFF)] - r * (t - beta + 1)
-            i = a.argmin(axis=1)
-            better = a[rows, i] < best
-            best = np.where(better, a[rows, i], best)
-            drawn = (h[i] ^ t[rows, i].astype(np.int64).view(np.uint64)) * np.uint64(0xC2B2AE3D27D4EB4F)
-            out = np.where(better, drawn, out)
-        return out
+        even = weights == 1
+        for own, logs in ((found[even], None), (found[~even], np.log(weights[~even]))):
+            for at in range(0, len(own), 1024):
+                h = own[at : at + 1024]
+                triple = (h * self.factors >> np.uint64(48)).view(np.int64)
+                if logs is None:
+                    value, level = self.plain.take(triple), None
+                else:
+                    value, level = self.value(triple, logs[at : at + 1024])
+                    value = value.astype(np.float32)
+                i = value.argmin(axis=1)
+                least = value[rows, i]
+                drawn = h[i] if level is None else h[i] ^ level[rows, i].astype(np.int64).view(np.uint64)
+                better = (least < best) | (least == best) & (drawn < out)
+                best, out = np.where(better, least, best), np.where(better, drawn, out)
+        return out * np.uint64(0xC2B2AE3D27D4EB4F)
 
     def keys(self, found: np.ndarray, weights: np.ndarray) -> list[int]:
         """A key for each band, then one for each two bands in a row."""
