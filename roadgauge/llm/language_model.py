@@ -130,6 +130,8 @@ def count_ngrams(docs: DataFrame, order: int, parts: int) -> DataFrame:
         keep = total >= (1 if n == 1 else LEAST_COUNT)
         rare, times = np.unique(total[~keep], return_counts=True)
         named = [np.append(x.view(np.int64), np.zeros(len(rare), np.int64)) for x in (grams[keep], history[at][keep], last[at][keep])]
+        if n == 1:
+            named[2][:] = 0  # a word is its own name
         unnamed = np.append(np.zeros(keep.sum(), bool), np.ones(len(rare), bool))
         return pa.table([pa.array(np.full(len(unnamed), n)), *[pa.array(x, mask=unnamed) for x in named],
                          pa.array(np.append(total[keep], rare)), pa.array(np.append(np.ones(keep.sum(), np.int64), times))],
@@ -202,7 +204,9 @@ def train(docs: DataFrame, order: int = 2, parts: int = 64) -> Model:
         after = stored(after.select(
             "history", (kept / F.col("of")).alias("scale"),
             F.log10((1 - kept * F.col("mass") / F.col("of")) / F.greatest(1 - F.col("shorter"), F.lit(unknown))).alias("weight")), "backoff-weights")
-        now = stored(seen.join(after, "history").select("gram", (F.col("mass") * F.col("scale")).alias("p"), "shorter", "weight"), "probabilities")
+        now = seen.join(after, "history").select("gram", (F.col("mass") * F.col("scale")).alias("p"), "shorter", "weight")
+        if n < order:
+            now = stored(now, "probabilities")
         values = values.unionByName(after.select(F.lit(n - 1).alias("n"), F.col("history").alias("gram"), F.col("weight").alias("value"), F.lit(None).cast("long").alias("count")))
         values = values.unionByName(now.select(
             F.lit(n).alias("n"), "gram", (F.log10("p") - F.log10("shorter") - F.col("weight")).alias("value"), F.lit(None).cast("long").alias("count")))
@@ -232,20 +236,22 @@ def score_texts(docs: DataFrame, model: Model, order: int = 2, parts: int = 64)
                 part = grams.view(np.int64) % parts
                 by = np.lexsort((docs_of, grams, part))
                 grams, docs_of, edges = grams[by], docs_of[by].astype(np.uint32), np.searchsorted(part[by], np.arange(parts + 1))
+                # Steps from one document to the next are small, and compress.
+                steps = np.where(np.append(True, grams[1:] != grams[:-1]), docs_of, np.diff(docs_of, prepend=docs_of[:1]))
                 for k in np.flatnonzero(np.diff(edges)):
                     own = grams[edges[k] : edges[k + 1]]
                     heads = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
                     runs = np.diff(np.append(heads, len(own))).astype(np.uint32)
-                    row = (n, int(k), chunk, planes(own[heads]), planes(runs), planes(docs_of[edges[k] : edges[k + 1]]), None, None)
+                    row = (n, int(k), chunk, planes(own[heads]), planes(runs), planes(steps[edges[k] : edges[k + 1]]), None, None)
                     yield pa.record_batch([pa.array([x], t) for x, t in zip(row, kinds, strict=True)], names=names)
 
     def add(asked: pa.Table, known: pa.Table) -> pa.Table:
         out = {"chunk": [], "doc_ids": [], "sizes": [], "score": [], "base": [], "known": []}
-        grams = known["gram"].to_numpy().view(np.uint64)
-        order_ = np.argsort(grams)
-        grams = np.append(grams[order_], np.uint64(0))
-        value = np.append(known["value"].to_numpy()[order_], 0.0)
-        count = np.append(known["count"].fill_null(0).to_numpy()[order_], 0)
+        # A word's own value and its backoff weight are two rows; the last entry stands for all n-grams not known.
+        grams, entry = np.unique(known["gram"].to_numpy().view(np.uint64), return_inverse=True)
+        value = np.bincount(entry, known["value"].to_numpy(), len(grams) + 1)
+        count = np.bincount(entry, known["count"].fill_null(0).to_numpy(), len(grams) + 1)
+        grams = np.append(grams, np.uint64(0))
         for row in asked.to_pylist():
             out["chunk"].append(row["chunk"])
             out["doc_ids"].append(row["doc_ids"])
@@ -254,7 +260,9 @@ def score_texts(docs: DataFrame, model: Model, order: int = 2, parts: int = 64)
                 for k in ("score", "base", "known"):
                     out[k].append(None)
                 continue
-            own, runs, docs_of = numbers(row["grams"], np.uint64), numbers(row["runs"], np.uint32), numbers(row["docs"], np.uint32)
+            own, runs = numbers(row["grams"], np.uint64), numbers(row["runs"], np.uint32)
+            docs_of = np.cumsum(numbers(row["docs"], np.uint32), dtype=np.int64)
+            docs_of -= np.repeat(np.append(0, docs_of[np.cumsum(runs)[:-1] - 1]), runs)
             at = np.searchsorted(grams[:-1], own)
             at = np.where(grams[at] == own, at, len(grams) - 1)
             if row["n"] == 1:
@@ -288,10 +296,7 @@ def score_texts(docs: DataFrame, model: Model, order: int = 2, parts: int = 64)
     sum_up.__annotations__ = {"rows": pa.Table, "return": pa.Table}
     asked = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         look_up, "n long, part long, chunk long, grams binary, runs binary, docs binary, doc_ids array<long>, sizes array<long>")
-    known = (
-        model.values.groupBy("n", "gram").agg(F.sum("value").alias("value"), F.max("count").alias("count"))
-        .select(F.col("n").cast("long"), F.pmod("gram", F.lit(parts)).cast("long").alias("part"), "gram", "value", "count")
-    )
+    known = model.values.select(F.col("n").cast("long"), F.pmod("gram", F.lit(parts)).cast("long").alias("part"), "gram", "value", "count")
     return (
         asked.groupBy("n", "part").cogroup(known.groupBy("n", "part"))
         .applyInArrow(add, "chunk long, doc_ids array<long>, sizes array<long>, score binary, base binary, known binary")
