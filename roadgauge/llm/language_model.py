@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadgauge._shipping import ship_by_value
@@ -56,19 +56,27 @@ def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return words, np.cumsum(ends) - ends
 
 
-def join_hashes(history: np.ndarray, last: np.ndarray) -> np.ndarray:
-    h = (history ^ history >> np.uint64(32)) * np.uint64(0x9E3779B97F4A7C15) + last
-    return (h ^ h >> np.uint64(29)) * np.uint64(0xC2B2AE3D27D4EB4F)
+def join_hashes(history: np.ndarray, last: np.ndarray, n: int) -> np.ndarray:
+    """The name of an n-gram; `ngram_name` is the same in Spark."""
+    turn = np.uint64(11 * n % 64)
+    return (history << turn | history >> np.uint64(64) - turn) ^ last
 
 
-def planes(x: np.ndarray) -> bytes:
-    """The numbers' first bytes, then their second bytes and so on: sorted numbers compress well so."""
-    return np.ascontiguousarray(x).view(np.uint8).reshape(len(x), x.itemsize).T.tobytes()
+def ngram_name(n: int) -> Column:
+    turn = 11 * n % 64
+    turned = F.shiftleft("history", turn).bitwiseOR(F.shiftrightunsigned("history", 64 - turn))
+    return F.col("last") if n == 1 else turned.bitwiseXOR(F.col("last"))
 
 
-def numbers(b: bytes, kind: type) -> np.ndarray:
+def packed(x: np.ndarray) -> bytes:
+    """The numbers' first bytes, then their second bytes and so on, compressed: sorted or small numbers take little room."""
+    return pa.compress(np.ascontiguousarray(x).view(np.uint8).reshape(len(x), x.itemsize).T.tobytes(), "zstd", asbytes=True)
+
+
+def numbers(b: bytes, length: int, kind: type) -> np.ndarray:
     size = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(b, np.uint8).reshape(size, -1).T).view(kind).ravel()
+    raw = pa.decompress(b, length * size, "zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(size, -1).T).view(kind).ravel()
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[str]]]:
@@ -92,13 +100,18 @@ def _grams(words: np.ndarray, docs: np.ndarray, order: int) -> Iterator[tuple[in
     shorter = words
     for n in range(2, order + 1):
         history, last = shorter[:-1], shorter[1:]
-        shorter = join_hashes(history, last)
+        shorter = join_hashes(history, last, n)
         inside = docs[n - 1 :] == docs[: 1 - n]
         yield n, shorter[inside], history[inside], last[inside], docs[n - 1 :][inside]
 
 
+def parts_for(docs: DataFrame) -> int:
+    """N-grams are dealt over twice as many parts as the documents have splits, so a part keeps its size as the corpus grows."""
+    return min(1 << 16, max(64, 2 * docs.rdd.getNumPartitions()))
+
+
 def count_ngrams(docs: DataFrame, order: int, parts: int) -> DataFrame:
-    """All n-grams of `docs` that the model keeps: n, gram, history, last, count; times is 1.
+    """All n-grams of `docs` that the model keeps: n, history, last, count; times is 1.
 
     N-grams under LEAST_COUNT are summed up: without names, `times` says how many have that count.
     """
@@ -108,8 +121,9 @@ def count_ngrams(docs: DataFrame, order: int, parts: int) -> DataFrame:
                 _, at, counts = np.unique(grams, return_index=True, return_counts=True)
                 history, last = history[at], last[at]
                 # A history with very many followers is dealt over eight parts.
-                part = (join_hashes(history, last & np.uint64(7 if n > 1 else 1 << 20)) % np.uint64(parts)).astype(np.int64)
-                by = np.lexsort((last, history, part))
+                part = ((history >> np.uint64(40) ^ last & np.uint64(7 if n > 1 else (1 << 40) - 1)) % np.uint64(parts)).astype(np.uint16)
+                by = np.argsort(history, kind="stable")
+                by = by[np.argsort(part[by], kind="stable")]
                 history, last, counts, part = history[by], last[by], counts[by].astype(np.uint32), part[by]
                 edges = np.searchsorted(part, np.arange(parts + 1))
                 for k in np.flatnonzero(np.diff(edges)):
@@ -117,30 +131,32 @@ def count_ngrams(docs: DataFrame, order: int, parts: int) -> DataFrame:
                     heads = np.flatnonzero(np.append(True, np.diff(history[own]) != 0))
                     runs = np.diff(np.append(heads, edges[k + 1] - edges[k])).astype(np.uint32)
                     yield pa.record_batch(
-                        [pa.array([x]) for x in (n, int(k), planes(history[own][heads]), planes(runs), planes(last[own]), planes(counts[own]))],
-                        names=["n", "part", "histories", "runs", "last", "counts"])
+                        [pa.array([x]) for x in (n, int(k), len(heads), len(counts[own]), packed(np.diff(history[own][heads], prepend=np.uint64(0))),
+                                                 packed(runs), packed(last[own]), packed(counts[own]))],
+                        names=["n", "part", "n_histories", "n_grams", "histories", "runs", "last", "counts"])
 
     def merge(rows: pa.Table) -> pa.Table:
-        n, columns = rows["n"][0].as_py(), {k: rows[k].to_pylist() for k in ("histories", "runs", "last", "counts")}
-        history = np.concatenate([np.repeat(numbers(h, np.uint64), numbers(r, np.uint32)) for h, r in zip(columns["histories"], columns["runs"], strict=True)])
-        last = np.concatenate([numbers(b, np.uint64) for b in columns["last"]])
-        counts = np.concatenate([numbers(b, np.uint32) for b in columns["counts"]])
-        grams, at, inverse = np.unique(last if n == 1 else join_hashes(history, last), return_index=True, return_inverse=True)
+        n, history, last, counts = rows["n"][0].as_py(), [], [], []
+        for r in rows.to_pylist():
+            heads = np.cumsum(numbers(r["histories"], r["n_histories"], np.uint64), dtype=np.uint64)
+            history.append(np.repeat(heads, numbers(r["runs"], r["n_histories"], np.uint32)))
+            last.append(numbers(r["last"], r["n_grams"], np.uint64))
+            counts.append(numbers(r["counts"], r["n_grams"], np.uint32))
+        history, last, counts = map(np.concatenate, (history, last, counts))
+        _, at, inverse = np.unique(last if n == 1 else join_hashes(history, last, n), return_index=True, return_inverse=True)
         total = np.bincount(inverse, counts).astype(np.int64)
         keep = total >= (1 if n == 1 else LEAST_COUNT)
         rare, times = np.unique(total[~keep], return_counts=True)
-        named = [np.append(x.view(np.int64), np.zeros(len(rare), np.int64)) for x in (grams[keep], history[at][keep], last[at][keep])]
-        if n == 1:
-            named[2][:] = 0  # a word is its own name
+        named = [np.append(x.view(np.int64), np.zeros(len(rare), np.int64)) for x in (history[at][keep], last[at][keep])]
         unnamed = np.append(np.zeros(keep.sum(), bool), np.ones(len(rare), bool))
         return pa.table([pa.array(np.full(len(unnamed), n)), *[pa.array(x, mask=unnamed) for x in named],
                          pa.array(np.append(total[keep], rare)), pa.array(np.append(np.ones(keep.sum(), np.int64), times))],
-                        names=["n", "gram", "history", "last", "count", "times"])
+                        names=["n", "history", "last", "count", "times"])
 
     merge.__annotations__ = {"rows": pa.Table, "return": pa.Table}
     return (
-        docs.select(F.lit(0), "text").mapInArrow(count, "n long, part long, histories binary, runs binary, last binary, counts binary")
-        .groupBy("n", "part").applyInArrow(merge, "n long, gram long, history long, last long, count long, times long")
+        docs.select(F.lit(0), "text").mapInArrow(count, "n long, part long, n_histories long, n_grams long, histories binary, runs binary, last binary, counts binary")
+        .groupBy("n", "part").applyInArrow(merge, "n long, history long, last long, count long, times long")
     )
 
 
@@ -166,7 +182,7 @@ class Model:
         self.values, self.tokens, self.words, self.unknown = values, tokens, words, unknown
 
 
-def train(docs: DataFrame, order: int = 2, parts: int = 64) -> Model:
+def train(docs: DataFrame, order: int = 2) -> Model:
     """Fit the model on all texts of `docs`; a null text has only its end.
 
     A text's log probability is a sum over its n-grams of all lengths. A word
@@ -176,8 +192,8 @@ def train(docs: DataFrame, order: int = 2, parts: int = 64) -> Model:
     """
     ship_by_value()
     spark, path = docs.sparkSession, scratch_path(docs.sparkSession, "ngrams")
-    count_ngrams(docs, order, parts).write.partitionBy("n").parquet(path)
-    counts = spark.read.schema("gram long, history long, last long, count long, times long, n int").parquet(path)
+    count_ngrams(docs, order, parts_for(docs)).write.partitionBy("n").parquet(path)
+    counts = spark.read.schema("history long, last long, count long, times long, n int").parquet(path)
     often = {}
     for r in counts.where(F.col("count") <= DISCOUNTED + 1).groupBy("n", "count").agg(F.sum("times").alias("t")).collect():
         often.setdefault(r["n"], {})[r["count"]] = r["t"]
@@ -188,13 +204,13 @@ def train(docs: DataFrame, order: int = 2, parts: int = 64) -> Model:
         factors = discounts(often.get(n, {}))
         return F.col("count") * F.coalesce(F.get(F.array(*map(F.lit, factors)), (F.least("count", F.lit(99)) - 1).cast("int")), F.lit(1.0))
 
-    below = one.select("gram", "count", (discounted(1) / max(total, 1)).alias("p"))
+    below = one.select(ngram_name(1).alias("gram"), "count", (discounted(1) / max(total, 1)).alias("p"))
     unknown = max(1 - (below.agg(F.sum("p")).first()[0] or 0.0), 0.5 / (total + 1))
     values = below.select(F.lit(1).alias("n"), "gram", F.log10("p").alias("value"), "count")
     for n in range(2, order + 1):
         seen = (
-            counts.where((F.col("n") == n) & F.col("gram").isNotNull()).select("gram", "history", "last", discounted(n).alias("mass"))
-            .join(below.select(F.col("gram").alias("last"), F.col("p").alias("shorter")), "last")
+            counts.where((F.col("n") == n) & F.col("last").isNotNull()).select("history", "last", discounted(n).cast("float").alias("mass"))
+            .join(below.select(F.col("gram").alias("last"), F.col("p").cast("float").alias("shorter")), "last")
         )
         seen = stored(seen, "seen-ngrams")
         after = below.select(F.col("gram").alias("history"), F.col("count").alias("of")).join(
@@ -204,17 +220,17 @@ def train(docs: DataFrame, order: int = 2, parts: int = 64) -> Model:
         after = stored(after.select(
             "history", (kept / F.col("of")).alias("scale"),
             F.log10((1 - kept * F.col("mass") / F.col("of")) / F.greatest(1 - F.col("shorter"), F.lit(unknown))).alias("weight")), "backoff-weights")
-        now = seen.join(after, "history").select("gram", (F.col("mass") * F.col("scale")).alias("p"), "shorter", "weight")
+        now = seen.join(after, "history").select(ngram_name(n).alias("gram"), (F.col("mass") * F.col("scale")).alias("p"), "shorter", "weight")
         if n < order:
             now = stored(now, "probabilities")
         values = values.unionByName(after.select(F.lit(n - 1).alias("n"), F.col("history").alias("gram"), F.col("weight").alias("value"), F.lit(None).cast("long").alias("count")))
         values = values.unionByName(now.select(
             F.lit(n).alias("n"), "gram", (F.log10("p") - F.log10("shorter") - F.col("weight")).alias("value"), F.lit(None).cast("long").alias("count")))
-        below = now.join(counts.where(F.col("n") == n).select("gram", "count"), "gram").select("gram", "count", "p") if n < order else now
+        below = now.join(counts.where(F.col("n") == n).select(ngram_name(n).alias("gram"), "count"), "gram").select("gram", "count", "p") if n < order else now
     return Model(values, total, words, math.log10(unknown))
 
 
-def score_texts(docs: DataFrame, model: Model, order: int = 2, parts: int = 64) -> DataFrame:
+def score_texts(docs: DataFrame, model: Model, order: int = 2) -> DataFrame:
     """doc_id, n_tokens, n_known, base_score and score of each row of `docs` (doc_id, text).
 
     `score` is the text's log10 probability, its end included; `base_score`
@@ -222,27 +238,29 @@ def score_texts(docs: DataFrame, model: Model, order: int = 2, parts: int = 64)
     are scored one by one, so null and repeated doc_ids are no special case.
     """
     ship_by_value()
+    parts = parts_for(docs)
     blank, unknown = model.tokens + 0.5 * (model.words + 1), model.unknown
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["n", "part", "chunk", "grams", "runs", "docs", "doc_ids", "sizes"]
-        kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64())]
+        names = ["n", "part", "chunk", "n_grams", "n_docs", "grams", "runs", "docs", "doc_ids", "sizes"]
+        kinds = [*[pa.int64()] * 5, *[pa.binary()] * 3, pa.list_(pa.int64()), pa.list_(pa.int64())]
         for i, (doc_ids, texts) in enumerate(_chunks(batches)):
             chunk = (TaskContext.get().partitionId() << 33) + i
             words, of = word_hashes(texts)
             sizes = np.bincount(of, minlength=len(texts))
-            yield pa.record_batch([pa.array([x], k) for x, k in zip((0, 0, chunk, b"", b"", b"", doc_ids, sizes), kinds, strict=True)], names=names)
+            yield pa.record_batch([pa.array([x], k) for x, k in zip((0, 0, chunk, 0, 0, b"", b"", b"", doc_ids, sizes), kinds, strict=True)], names=names)
             for n, grams, _, _, docs_of in _grams(words, of, order):
-                part = grams.view(np.int64) % parts
-                by = np.lexsort((docs_of, grams, part))
-                grams, docs_of, edges = grams[by], docs_of[by].astype(np.uint32), np.searchsorted(part[by], np.arange(parts + 1))
+                by = np.argsort(grams, kind="stable")
+                grams, docs_of = grams[by], docs_of[by].astype(np.uint32)
+                edges = np.searchsorted(grams >> np.uint64(48), np.arange(parts + 1) * (1 << 16) / parts)
                 # Steps from one document to the next are small, and compress.
                 steps = np.where(np.append(True, grams[1:] != grams[:-1]), docs_of, np.diff(docs_of, prepend=docs_of[:1]))
                 for k in np.flatnonzero(np.diff(edges)):
                     own = grams[edges[k] : edges[k + 1]]
                     heads = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
                     runs = np.diff(np.append(heads, len(own))).astype(np.uint32)
-                    row = (n, int(k), chunk, planes(own[heads]), planes(runs), planes(steps[edges[k] : edges[k + 1]]), None, None)
+                    row = (n, int(k), chunk, len(heads), len(own), packed(np.diff(own[heads], prepend=np.uint64(0))), packed(runs),
+                           packed(steps[edges[k] : edges[k + 1]]), None, None)
                     yield pa.record_batch([pa.array([x], t) for x, t in zip(row, kinds, strict=True)], names=names)
 
     def add(asked: pa.Table, known: pa.Table) -> pa.Table:
@@ -260,8 +278,9 @@ def score_texts(docs: DataFrame, model: Model, order: int = 2, parts: int = 64)
                 for k in ("score", "base", "known"):
                     out[k].append(None)
                 continue
-            own, runs = numbers(row["grams"], np.uint64), numbers(row["runs"], np.uint32)
-            docs_of = np.cumsum(numbers(row["docs"], np.uint32), dtype=np.int64)
+            own = np.cumsum(numbers(row["grams"], row["n_grams"], np.uint64), dtype=np.uint64)
+            runs = numbers(row["runs"], row["n_grams"], np.uint32)
+            docs_of = np.cumsum(numbers(row["docs"], row["n_docs"], np.uint32), dtype=np.int64)
             docs_of -= np.repeat(np.append(0, docs_of[np.cumsum(runs)[:-1] - 1]), runs)
             at = np.searchsorted(grams[:-1], own)
             at = np.where(grams[at] == own, at, len(grams) - 1)
@@ -295,8 +314,9 @@ def score_texts(docs: DataFrame, model: Model, order: int = 2, parts: int = 64)
     add.__annotations__ = {"asked": pa.Table, "known": pa.Table, "return": pa.Table}
     sum_up.__annotations__ = {"rows": pa.Table, "return": pa.Table}
     asked = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        look_up, "n long, part long, chunk long, grams binary, runs binary, docs binary, doc_ids array<long>, sizes array<long>")
-    known = model.values.select(F.col("n").cast("long"), F.pmod("gram", F.lit(parts)).cast("long").alias("part"), "gram", "value", "count")
+        look_up, "n long, part long, chunk long, n_grams long, n_docs long, grams binary, runs binary, docs binary, doc_ids array<long>, sizes array<long>")
+    part = F.floor(F.shiftrightunsigned("gram", 48) * parts / (1 << 16)).cast("long")
+    known = model.values.select(F.col("n").cast("long"), part.alias("part"), "gram", "value", "count")
     return (
         asked.groupBy("n", "part").cogroup(known.groupBy("n", "part"))
         .applyInArrow(add, "chunk long, doc_ids array<long>, sizes array<long>, score binary, base binary, known binary")
