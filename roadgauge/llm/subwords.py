@@ -25,7 +25,7 @@ from roadgauge.llm.common import table, tokenizer_file
 MARK = "▁"
 SCHEMA = "doc_id long, ids array<int>, decoded string"
 #: Words whose ids a task remembers, and documents it hands back at once.
-MOST_WORDS, STEP = 1_000_000, 512
+MOST_WORDS, STEP = 300_000, 512
 _NEVER = float("-inf")
 _RAISED = "²³¹¼-¾⁰-↉"  # superscripts and fractions count as word characters, but aren't letters
 _LETTER = rf"[^\W\d_{_RAISED}]"
