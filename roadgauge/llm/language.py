@@ -105,7 +105,9 @@ def identify_language(docs: DataFrame, profiles: dict[str, list[int]], size: int
         return pd.DataFrame([guess(t) for t in texts], columns=["lang_pred", "score"])
 
     predict.__annotations__ = {"texts": pd.Series, "return": pd.DataFrame}
-    return docs.withColumn("_guess", F.pandas_udf(predict, "lang_pred string, score double")("text")).withColumns(
+    # Called non-deterministic, so that a filter on the language doesn't make Spark run it twice.
+    guessed = F.pandas_udf(predict, "lang_pred string, score double").asNondeterministic()("text")
+    return docs.withColumn("_guess", guessed).withColumns(
         {"lang_pred": F.col("_guess.lang_pred"), "score": F.col("_guess.score")}).drop("_guess")
 
 

@@ -210,7 +210,9 @@ def find_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     node = F.md5(F.col("text").cast("binary"))
     # One row for each distinct text: large groups of copies are gone before anything is sampled or compared.
     first = F.struct("doc_id", F.xxhash64("doc_id", "text").alias("row"))
-    keyed = docs.select("doc_id", node.alias("node"), first.alias("first"), F.pandas_udf(sample, "array<long>")("text").alias("keys"))
+    # Called non-deterministic, so that the filter on its result doesn't make Spark run it twice.
+    keys = F.pandas_udf(sample, "array<long>").asNondeterministic()("text")
+    keyed = docs.select("doc_id", node.alias("node"), first.alias("first"), keys.alias("keys"))
     texts = stored(keyed.where("keys IS NOT NULL").groupBy("node").agg(F.min("first").alias("first"), F.any_value("keys").alias("keys")), "texts")
     pairs = stored(candidate_pairs(texts), "pairs")
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
