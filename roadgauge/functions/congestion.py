@@ -17,8 +17,8 @@ def _col(c) -> Column:
 
 
 def vehicle_total(car="car", motorbike="motorbike", bus="bus", truck="truck") -> Column:
-    """Unweighted sum of the four class counts."""
-    return _col(car) + _col(motorbike) + _col(bus) + _col(truck)
+    """Unweighted sum of the four class counts; null where it doesn't fit the counts' type."""
+    return F.try_add(F.try_add(F.try_add(_col(car), _col(motorbike)), _col(bus)), _col(truck))
 
 
 def score_tenths(car="car", motorbike="motorbike", bus="bus", truck="truck") -> Column:

@@ -116,8 +116,3 @@ def distinct_cameras_per_hour(obs: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.approx_count_distinct("camera_id", rsd).alias("cameras"),
         F.count(F.lit(1)).alias("observations"),
     )
-
-
-def transition_shares(counts: DataFrame, keys=("camera_id",)) -> DataFrame:
-    w = Window.partitionBy(*keys, "from_grade")
-    return counts.withColumn("share", F.col("transitions") / F.sum("transitions").over(w))

@@ -9,9 +9,13 @@ quotes, and a valid record has exactly eight of them.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadgauge._shipping import ship_by_value
 from roadgauge.constants import LOG_HEADER, LOG_HEADER_FIELDS
 from roadgauge.functions.timeparse import format_utc_micros, parse_iso_timestamp
 
@@ -93,17 +97,16 @@ def log_line(ts="ts") -> Column:
 
 
 def write_log_folder(lines: DataFrame, folder: str) -> None:
-    """Append lines as UTF-8 CSV files, each with the header; earlier files stay untouched.
+    """Write lines as UTF-8 CSV files that each start with the header; written again, the folder's files are replaced.
 
-    The ``line`` column is already one CSV record, so it is written as text
-    under the header rather than re-quoted by the CSV writer.
+    The ``line`` column is already one CSV record, so it is written as text.
     """
-    (
-        lines.select(F.col("line").alias(LOG_HEADER))
-        .write.mode("append")
-        .option("header", "true")
-        .option("quote", "")
-        .option("escape", "")
-        .option("encoding", "UTF-8")
-        .csv(folder)
-    )
+    ship_by_value()
+    header = LOG_HEADER
+
+    def with_header(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch([pa.array([header])], names=["line"])
+        for batch in batches:
+            yield pa.record_batch([batch.column(0).cast(pa.string())], names=["line"])
+
+    lines.select("line").mapInArrow(with_header, "line string").write.mode("overwrite").text(folder)

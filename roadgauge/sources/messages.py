@@ -69,19 +69,34 @@ def _as_int(c: Column) -> Column:
     return F.when(c.between(-2147483648, 2147483647), c.cast("int"))
 
 
+def _text(c: str) -> Column:
+    """Bytes as UTF-8 text; null when they aren't valid UTF-8."""
+    return F.try_validate_utf8(F.col(c).cast("string"))
+
+
+def _object(text: Column) -> Column:
+    """The record in `text`, which must be one complete JSON object; else null.
+
+    It is read as the only item of a list, so that text after the object, or a
+    second object, makes it invalid.
+    """
+    items = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(WIRE_SCHEMA), _JSON_OPTIONS)
+    return F.when(F.size(items) == 1, F.get(items, F.lit(0)))
+
+
 def decode_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Decode broker records (topic, partition, offset, kafka_ts, key, value).
 
     Returns the canonical columns plus ``is_valid`` (camera id, time and all
     four counts present). ``keep`` names extra input columns to carry along.
     """
-    text = F.decode(F.col("value"), "UTF-8")
-    keys = F.json_object_keys(text)
-    parsed = F.from_json(text, WIRE_SCHEMA, _JSON_OPTIONS)
+    text = _text("value")
+    parsed = _object(text)
+    keys = F.when(parsed.isNotNull(), F.json_object_keys(text))
     staged = records.select(
         *keep,
         "topic", "partition", "offset", "kafka_ts",
-        F.decode(F.col("key"), "UTF-8").alias("camera_id"),
+        _text("key").alias("camera_id"),
         F.when(F.array_contains(keys, "timestamp_utc"), F.lit("nested"))
         .when(F.array_contains(keys, "time"), F.lit("flat"))
         .alias("shape"),
@@ -124,7 +139,10 @@ def clean_observations(messages: DataFrame) -> DataFrame:
     its many devices send different values. The aggregate combines map-side
     first, so local copies never reach the shuffle.
     """
-    decoded = decode_records(messages, keep=("key", "value")).where("is_valid")
+    # Spark moves a filter below the columns it reads, which would parse the JSON once for each of them.
+    # It leaves a filter where it is that also reads a column like the partition's number.
+    decoded = decode_records(messages, keep=("key", "value")).withColumn("_part", F.spark_partition_id())
+    decoded = decoded.where("is_valid AND _part >= 0")
     carried = [c for c in CLEAN_COLUMNS if c not in ("kafka_ts", "partition", "offset")]
     first = F.min(F.struct("kafka_ts", "partition", "offset", *carried)).alias("r")
     return decoded.groupBy("key", "value").agg(first).select(*[F.col(f"r.{c}").alias(c) for c in CLEAN_COLUMNS])
@@ -132,9 +150,9 @@ def clean_observations(messages: DataFrame) -> DataFrame:
 
 def quarantine_reasons(messages: DataFrame) -> DataFrame:
     """Every record that cannot become a valid observation, with its first failing reason."""
-    text = F.decode(F.col("value"), "UTF-8")
+    text = F.make_valid_utf8(F.col("value").cast("string"))
     d = decode_records(messages, keep=("key", "value"))
-    d = d.withColumn("_keys", F.json_object_keys(text))
+    d = d.withColumn("_keys", F.when(_object(_text("value")).isNotNull(), F.json_object_keys(text)))
     reason = (
         F.when(F.col("key").isNull(), F.lit("no_key"))
         .when(F.col("value").isNull(), F.lit("no_value"))
@@ -163,8 +181,3 @@ def nested_value(ts="ts", location="location") -> Column:
 def encode_observations(obs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Broker records of observations: UTF-8 camera key, nested JSON value."""
     return obs.select(*keep, F.encode(F.col("camera_id"), "UTF-8").alias("key"), nested_value().alias("value"))
-
-
-def observations_total(df: DataFrame) -> DataFrame:
-    """Adds the unweighted vehicle total of the four counts as `v`."""
-    return df.withColumn("v", vehicle_total())

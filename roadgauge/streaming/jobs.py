@@ -271,9 +271,8 @@ def consume_and_fan_out(spark: SparkSession, records_folder: str, work_folder: s
                              .alias("predicted_status_label"),
                              F.current_timestamp().alias("prediction_time"))
 
-    so.start_archive(records, a_out, a_ckpt, name="archive")
-    so.start_keyed_stream(records, base, f_ckpt, keys, keys, _window_scope, recompute)
-    while any(q.isActive for q in spark.streams.active):
-        spark.streams.awaitAnyTermination()
-        spark.streams.resetTerminated()
+    archive = so.start_archive(records, a_out, a_ckpt, name="archive")
+    forecast = so.start_keyed_stream(records, base, f_ckpt, keys, keys, _window_scope, recompute)
+    for query in (archive, forecast):
+        query.awaitTermination()
     return so.latest_versions(spark, so.result_path(base), keys)
