@@ -24,8 +24,8 @@ from roadgauge.llm.common import table, tokenizer_file
 
 MARK = "▁"
 SCHEMA = "doc_id long, ids array<int>, decoded string"
-#: Words whose ids a task remembers, and documents it hands back at once.
-MOST_WORDS, STEP = 300_000, 512
+#: Half the words whose ids a task remembers, and documents it hands back at once.
+MOST_WORDS, STEP = 150_000, 512
 _NEVER = float("-inf")
 _RAISED = "²³¹¼-¾⁰-↉"  # superscripts and fractions count as word characters, but aren't letters
 _LETTER = rf"[^\W\d_{_RAISED}]"
@@ -61,15 +61,19 @@ class Before(dict):
 
 
 class Words(dict):
-    """The ids of each word met so far."""
+    """The ids of the words met lately: those since the last turn, and from the turn before what comes again."""
 
     def __init__(self, encoder: PrefixEncoder):
-        self.encoder = encoder
+        self.encoder, self.before = encoder, {}
 
     def __missing__(self, word: str) -> bytes:
-        self[word] = ids = array("i", self.encoder.word(word)).tobytes()
+        self[word] = ids = self.before.get(word) or array("i", self.encoder.word(word)).tobytes()
         return ids
 
+    def turn(self) -> None:
+        self.before = dict(self)
+        self.clear()
+
 
 class PrefixEncoder:
     """Encodes text as the model's own library does, without begin and end ids."""
@@ -141,7 +145,7 @@ class PrefixEncoder:
         words = self.words.findall(self.library.normalize(text))
         ids = np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32)
         if len(self.known) > MOST_WORDS:
-            self.known.clear()
+            self.known.turn()
         return ids
 
 
