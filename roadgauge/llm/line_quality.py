@@ -180,10 +180,16 @@ def measure_lines(docs: DataFrame, model: LineModel) -> DataFrame:
     return found.withColumns({n: F.col(f"_lines.{n}") for n in names}).drop("_lines")
 
 
-def line_quality_report(spark: SparkSession, folder: str, least_share: float = 0.5) -> DataFrame:
-    """Counts and verdict for every document of the folder; `labels` says which documents are good."""
+def line_quality_report(spark: SparkSession, folder: str, least_share: float = 0.5, most_labels: int = 4000) -> DataFrame:
+    """Counts and verdict for every document of the folder.
+
+    `labels` says which documents are good; up to `most_labels` of its rows,
+    taken by a hash of the doc_id, fit the field. They are chosen before the
+    texts are looked up, so no text is shuffled.
+    """
     docs = table(spark, folder, "documents").select("doc_id", "text")
-    known = docs.join(table(spark, folder, "labels").select("doc_id", F.col("quality").alias("good")), "doc_id")
+    labels = table(spark, folder, "labels").select("doc_id", F.col("quality").alias("good")).where("good IS NOT NULL")
+    known = docs.join(F.broadcast(labels.orderBy(F.xxhash64("doc_id")).limit(most_labels)), "doc_id")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return measure_lines(docs, fit_line_model(known)).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
