@@ -161,15 +161,21 @@ def encode_pieces(docs: DataFrame, model: str) -> DataFrame:
         gc.disable()  # millions of small objects without cycles
         with open(model, "rb") as f:
             encoder = PrefixEncoder(f.read())
-        for batch in batches:
-            for at in range(0, len(batch), STEP):
-                part = batch.slice(at, STEP)
-                ids = [encoder.encode(t.as_py() or "") for t in part.column(1)]
-                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-                yield pa.record_batch(
-                    [part.column(0), pa.ListArray.from_arrays(ends, np.concatenate(ids)),
-                     pa.array([encoder.library.decode(i.tolist()) if len(i) else "" for i in ids], pa.string())],
-                    names=["doc_id", "ids", "decoded"])
+        try:
+            for batch in batches:
+                for at in range(0, len(batch), STEP):
+                    part = batch.slice(at, STEP)
+                    ids = [encoder.encode(t.as_py() or "") for t in part.column(1)]
+                    ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                    yield pa.record_batch(
+                        [part.column(0), pa.ListArray.from_arrays(ends, np.concatenate(ids)),
+                         pa.array([encoder.library.decode(i.tolist()) if len(i) else "" for i in ids], pa.string())],
+                        names=["doc_id", "ids", "decoded"])
+        finally:
+            # The encoder's parts point at each other; the worker goes on to other tasks.
+            del encoder
+            gc.enable()
+            gc.collect()
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, SCHEMA)
 
