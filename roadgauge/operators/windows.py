@@ -4,15 +4,18 @@ A window is [start, start + length) with starts on multiples of ``step``
 since the epoch; with the defaults (180 s, 15 s) each row falls into exactly
 twelve windows. A window is complete when it holds exactly ``size`` rows.
 
-The rows are expanded once into their windows and hash-partitioned on
-(camera, window start). The row count is a window function over that same
-partitioning, so over-full windows (such as those of the shared
-factory-default key) are discarded before anything is collected, and every
-collected sequence has exactly ``size`` elements.
+Rows are gathered by time slot, the part that step and length share, and the
+slots by stretches of time; each slot then looks ahead over the slots that a
+window can reach. So a row is shuffled about twice, and not once for every
+window that holds it. A slot keeps no more than one row over ``size``, which
+tells that it is over-full: a key that many devices share never gathers its
+rows in one place.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +23,8 @@ from roadgauge.constants import SEQUENCE_LENGTH, SLIDE_SECONDS, WINDOW_SECONDS
 from roadgauge.functions.congestion import computed_grade, vehicle_total
 
 SEQUENCE_FIELDS = ("ts", "car", "motorbike", "bus", "truck", "status")
+#: Slots are dealt out in stretches of so many windows' length.
+STRETCH_WINDOWS = 20
 
 
 def window_starts(ts: Column, length_s: int = WINDOW_SECONDS, step_s: int = SLIDE_SECONDS) -> Column:
@@ -49,19 +54,44 @@ def complete_windows(obs: DataFrame, keys=("camera_id",), size: int = SEQUENCE_L
     sequence is sorted by (ts, car, motorbike, bus, truck, status), copies kept.
     """
     keys = list(keys)
-    rows = obs.select(
-        *keys,
-        F.struct(
-            F.col("ts"), F.col("car"), F.col("motorbike"), F.col("bus"), F.col("truck"),
-            F.col("traffic_status").alias("status"),
-        ).alias("row"),
-        F.col("ts"),
+    slot_s = math.gcd(length_s, step_s)
+    slot_us, span, stride = slot_s * 1_000_000, length_s // slot_s, step_s // slot_s
+    reach, stretch = span - 1, span * STRETCH_WINDOWS
+    rows = obs.where(F.col("ts").isNotNull()).select(
+        *keys, F.floor(F.unix_micros("ts") / F.lit(slot_us)).alias("_slot"),
+        F.struct("ts", "car", "motorbike", "bus", "truck", F.col("traffic_status").alias("status")).alias("_row"),
+    )
+    in_slot = F.row_number().over(Window.partitionBy(*keys, "_slot").orderBy("_row"))
+    slots = (
+        rows.withColumn("_no", in_slot).where(F.col("_no") <= size + 1)
+        .groupBy(*keys, "_slot").agg(F.collect_list("_row").alias("_rows"))
+    )
+
+    def stretch_of(slot: Column) -> Column:
+        return F.floor(slot / F.lit(stretch))
+
+    # A slot near the edge of its stretch is seen from the next one too.
+    slot = F.col("_slot")
+    near = F.array_distinct(F.array(*[stretch_of(slot + F.lit(d)) for d in (-reach, 0, reach)]))
+    order = Window.partitionBy(*keys, "_stretch").orderBy("_slot")
+    seen = slots.withColumn("_stretch", F.explode(near)).select(
+        "*", F.lag("_slot").over(order).alias("_before"),
+        F.collect_list(F.struct("_slot", "_rows")).over(order.rangeBetween(0, reach)).alias("_ahead"),
+    ).where(F.col("_stretch") == stretch_of(slot))
+    # Each window belongs to its first slot that has a row: it starts there, or in the empty slots before.
+    starts = F.sequence(F.greatest(slot - F.lit(reach), F.col("_before") + F.lit(1)), slot)
+    starts = F.filter(starts, lambda s: F.pmod(s, F.lit(stride)) == 0)
+    inside = F.filter("_ahead", lambda a: a["_slot"] < F.col("_first") + F.lit(span))
+    found = (
+        seen.select(*keys, F.explode(starts).alias("_first"), "_ahead")
+        .select(*keys, "_first", F.flatten(F.transform(inside, lambda a: a["_rows"])).alias("_rows"))
+        .where(F.size("_rows") == size)
     )
-    expanded = assign_windows(rows, keys, length_s, step_s)
-    w = Window.partitionBy(*keys, "window_start")
-    counted = expanded.withColumn("_n", F.count(F.lit(1)).over(w)).where(F.col("_n") == F.lit(size))
-    return counted.groupBy(*keys, "window_start", "window_end").agg(
-        F.sort_array(F.collect_list("row")).alias("sequence")
+    start_us = F.col("_first") * F.lit(slot_us)
+    return found.select(
+        *keys, F.timestamp_micros(start_us).alias("window_start"),
+        F.timestamp_micros(start_us + F.lit(length_s * 1_000_000)).alias("window_end"),
+        F.sort_array("_rows").alias("sequence"),
     )
 
 
