@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadgauge.constants import VEHICLE_CLASSES, VEHICLE_NAMES
+from roadgauge.constants import LOCAL_OFFSET_HOURS, VEHICLE_CLASSES, VEHICLE_NAMES
 from roadgauge.functions.congestion import computed_grade, vehicle_total
+from roadgauge.operators.series import previous_row, with_bucket
 
 JPEG_MAGIC = bytes([0xFF, 0xD8])
 
@@ -113,8 +114,6 @@ def fetch_report(outcomes: DataFrame, cameras: DataFrame) -> DataFrame:
 
 def capture_intervals(outcomes: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     """Gaps between consecutive frames per camera, classified by the capture cadence."""
-    from roadgauge.operators.series import previous_row, with_bucket
-
     order = ["captured_at", "frame_id"]
     d = with_bucket(outcomes.select("camera_id", *order), "captured_at", bucket_seconds)
     d = previous_row(d, ["camera_id"], order, ["captured_at"]).where(F.col("prev_captured_at").isNotNull())
@@ -146,3 +145,29 @@ def topic_delivery(ingested: DataFrame, clean: DataFrame) -> DataFrame:
         "camera_id", "ingested", "delivered", (F.col("ingested") - F.col("delivered")).alias("missing"),
         F.coalesce("unmatched_records", F.lit(0)).cast("bigint").alias("unmatched_records"),
     )
+
+
+def gaps_by_local_hour(outcomes: DataFrame) -> DataFrame:
+    """Per camera and local hour of day: gaps that begin there, and the silent time of breaks that falls there."""
+    order, day, hour = ["captured_at", "frame_id"], 86_400_000_000, 3_600_000_000
+    rows = with_bucket(outcomes.select("camera_id", *order), "captured_at")
+    rows = previous_row(rows, ["camera_id"], order, ["captured_at"]).where(F.col("prev_captured_at").isNotNull())
+    shift = F.lit(LOCAL_OFFSET_HOURS * hour)
+    gaps = rows.select("camera_id", (F.unix_micros("prev_captured_at") + shift).alias("from"), (F.unix_micros("captured_at") + shift).alias("to"))
+    gap = F.col("to") - F.col("from")
+    begun = gaps.select(
+        "camera_id", F.floor(F.pmod("from", F.lit(day)) / hour).cast("int").alias("local_hour"), F.lit(1).alias("gap"),
+        gap.between(16_000_000, 60_000_000).cast("int").alias("slow"), (gap > 60_000_000).cast("int").alias("break"), F.lit(0).cast("long").alias("us"))
+
+    def until(t: str) -> Column:
+        """How much time up to ``t`` lies in the local hour, over all days."""
+        within = F.pmod(F.col(t), F.lit(day)) - F.col("local_hour") * F.lit(hour)
+        return F.floor(F.col(t) / day) * F.lit(hour) + F.greatest(F.lit(0), F.least(within, F.lit(hour)))
+
+    silent = (
+        gaps.where(gap > 60_000_000).withColumn("local_hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
+        .select("camera_id", "local_hour", F.lit(0).alias("gap"), F.lit(0).alias("slow"), F.lit(0).alias("break"), (until("to") - until("from")).alias("us"))
+        .where("us > 0")
+    )
+    return begun.union(silent).groupBy("camera_id", "local_hour").agg(
+        F.sum("gap").alias("gaps"), F.sum("slow").alias("slow"), F.sum("break").alias("breaks"), (F.sum("us") / 1e6).alias("silent_s"))

@@ -116,3 +116,26 @@ def distinct_cameras_per_hour(obs: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.approx_count_distinct("camera_id", rsd).alias("cameras"),
         F.count(F.lit(1)).alias("observations"),
     )
+
+
+def restated_totals(obs: DataFrame, keys=("camera_id",)) -> DataFrame:
+    """How each published daily total changes on every later day that brings records for it.
+
+    Days are the cameras' local ones. Rows are first summed by day of arrival,
+    so the running total goes over days and not over observations.
+    """
+    keys = list(keys)
+    day, arrived = local_date("ts"), local_date("kafka_ts")
+    vehicles = sum((F.col(c).cast("long") for c in ("motorbike", "bus", "truck")), F.col("car").cast("long"))
+    daily = (
+        obs.select(*keys, day.alias("local_date"), F.greatest(day, arrived).alias("run_date"), vehicles.alias("v"))
+        .groupBy(*keys, "local_date", "run_date")
+        .agg(F.count(F.lit(1)).alias("late_observations"), F.sum("v").alias("v"))
+    )
+    earlier = Window.partitionBy(*keys, "local_date").orderBy("run_date").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        daily.withColumn("previous_total", F.coalesce(F.sum("v").over(earlier), F.lit(0)).cast("long"))
+        .where(F.col("run_date") > F.col("local_date"))
+        .select(*keys, "local_date", "run_date", "late_observations", "previous_total",
+                (F.col("previous_total") + F.col("v")).alias("new_total"))
+    )

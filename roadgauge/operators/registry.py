@@ -12,10 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadgauge.constants import FACTORY_DEFAULT_ID
+from roadgauge.constants import FACTORY_DEFAULT_ID, SESSION_GAP_SECONDS, SLIDE_SECONDS
 from roadgauge.functions.congestion import computed_grade, congestion_score, is_heavy
 from roadgauge.functions.text import clean_location
-from roadgauge.functions.timeparse import local_hour
+from roadgauge.functions.timeparse import local_date, local_hour
+from roadgauge.operators.series import previous_row, with_bucket
 
 
 def registry_quality(cameras: DataFrame) -> DataFrame:
@@ -89,3 +90,42 @@ def shared_key_series(obs: DataFrame, shared_id: str = FACTORY_DEFAULT_ID) -> Da
         F.max("ts").alias("last_ts"),
         F.count_distinct("location").alias("variants"),
     )
+
+
+def district_heavy_minutes(obs: DataFrame, cameras: DataFrame, max_gap_s: int = SESSION_GAP_SECONDS,
+                           cadence_s: int = SLIDE_SECONDS) -> DataFrame:
+    """Minutes per district and local day that registered cameras saw, and those at heavy congestion.
+
+    A grade holds until the camera's next observation, or for one capture
+    interval where that is over ``max_gap_s`` away. Each row therefore counts
+    one interval for itself and, where the row before it is near, corrects that
+    row's interval to the time between them.
+    """
+    order = ["ts", "topic", "partition", "offset"]
+    rows = obs.select("camera_id", *order, is_heavy(computed_grade()).alias("heavy"))
+    rows = previous_row(with_bucket(rows), ["camera_id"], order, ["ts", "heavy"])
+    gap = F.unix_micros("ts") - F.unix_micros("prev_ts")
+    cadence = F.lit(cadence_s * 1_000_000).cast("long")
+    own = F.struct(F.col("ts").alias("ts"), F.col("heavy").alias("heavy"), cadence.alias("us"))
+    before = F.when(gap <= max_gap_s * 1_000_000, F.struct(
+        F.col("prev_ts").alias("ts"), F.col("prev_heavy").alias("heavy"), (gap - cadence).alias("us")))
+    held = rows.select("camera_id", F.explode(F.array_compact(F.array(own, before))).alias("h"))
+    per_camera = held.groupBy("camera_id", local_date("h.ts").alias("local_date")).agg(
+        F.sum("h.us").alias("us"), F.sum(F.when(F.col("h.heavy"), F.col("h.us")).otherwise(0)).alias("heavy_us"))
+    return (
+        per_camera.join(cameras.select("camera_id", "district"), "camera_id").groupBy("district", "local_date")
+        .agg(F.count(F.lit(1)).alias("cameras"), (F.sum("us") / 60e6).alias("observed_minutes"),
+             (F.sum("heavy_us") / 60e6).alias("heavy_minutes"))
+    )
+
+
+def status_board(cameras: DataFrame, latest: DataFrame, forecasts: DataFrame, now_us: int | None) -> DataFrame:
+    """One row per registered camera: its latest observation, its silence up to ``now_us`` and its current forecast."""
+    vehicles = sum((F.col(c).cast("long") for c in ("motorbike", "bus", "truck")), F.col("car").cast("long"))
+    state = latest.select(
+        "camera_id", F.col("ts").alias("last_ts"), ((F.lit(now_us).cast("long") - F.unix_micros("ts")) / 1e6).alias("silent_s"),
+        vehicles.alias("total_vehicles"), computed_grade().alias("grade"))
+    return (
+        cameras.select("camera_id", "district").join(state, "camera_id", "left")
+        .join(forecasts.select("camera_id", F.col("predicted_grade").alias("forecast_grade")), "camera_id", "left")
+    )

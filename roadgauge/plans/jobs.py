@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadgauge.constants import FACTORY_DEFAULT_ID, LATE_SECONDS
+from roadgauge.constants import FACTORY_DEFAULT_ID, LATE_SECONDS, WINDOW_SECONDS
 from roadgauge.functions.congestion import computed_grade, congestion_score, vehicle_total
 from roadgauge.functions.text import location_key
 from roadgauge.functions.timeparse import local_date, utc_hour, weekday
@@ -111,6 +111,11 @@ def daily_vehicle_totals(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.daily_totals(_clean(spark, folder))
 
 
+def restated_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """How late records change each published daily vehicle total."""
+    return profiles.restated_totals(_clean(spark, folder))
+
+
 def rush_hour_comparison(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.rush_hour_split(_clean(spark, folder))
 
@@ -190,6 +195,11 @@ def district_hourly_congestion(spark: SparkSession, folder: str) -> DataFrame:
     return registry.district_hourly(registry.enrich(_clean(spark, folder), _t(spark, folder, "cameras")))
 
 
+def district_daily_heavy_minutes(spark: SparkSession, folder: str) -> DataFrame:
+    """Minutes at heavy congestion per district and local day."""
+    return registry.district_heavy_minutes(_clean(spark, folder), _t(spark, folder, "cameras"))
+
+
 def shared_key_locations(spark: SparkSession, folder: str) -> DataFrame:
     return registry.shared_key_series(_clean(spark, folder), FACTORY_DEFAULT_ID)
 
@@ -239,6 +249,11 @@ def capture_interval_profile(spark: SparkSession, folder: str) -> DataFrame:
     return frames.capture_intervals(frames.frame_outcomes(_t(spark, folder, "frames")))
 
 
+def capture_gaps_by_local_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Where in the day each camera's capture cadence breaks."""
+    return frames.gaps_by_local_hour(frames.frame_outcomes(_t(spark, folder, "frames")))
+
+
 def ingest_frame_observations(spark: SparkSession, folder: str) -> DataFrame:
     return frames.frame_observations(
         _t(spark, folder, "frames"), _t(spark, folder, "detections"), _t(spark, folder, "cameras")
@@ -339,11 +354,9 @@ def validate_model_bundle(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def window_forecast_batch(spark: SparkSession, folder: str) -> DataFrame:
-    bundle = _bundle(spark, folder)
-    seq = windows.complete_windows(_clean(spark, folder))
-    x = seq.select("camera_id", "window_start", "window_end",
-                   standardized_steps(F.col("sequence"), bundle["mean"], bundle["scale"]).alias("x"))
+def _forecasts(sequences: DataFrame, bundle: dict) -> DataFrame:
+    x = sequences.select("camera_id", "window_start", "window_end",
+                         standardized_steps(F.col("sequence"), bundle["mean"], bundle["scale"]).alias("x"))
     scored = score_sequences(x, bundle, keep=("camera_id", "window_start", "window_end"))
     grade = label_of(F.col("predicted_index"), bundle["labels"])
     return scored.select(
@@ -352,6 +365,30 @@ def window_forecast_batch(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def window_forecast_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """The next grade that the stored model expects after every complete window."""
+    return _forecasts(windows.complete_windows(_clean(spark, folder)), _bundle(spark, folder))
+
+
+def camera_status_board(spark: SparkSession, folder: str) -> DataFrame:
+    """Every registered camera's latest grade, silence and forecast.
+
+    Only observations within a window's length of a camera's latest one are cut
+    into windows, and only its last complete window is scored.
+    """
+    cameras, messages = _t(spark, folder, "cameras"), _t(spark, folder, "messages")
+    clean = msg.clean_observations(messages).join(cameras.select("camera_id"), "camera_id", "left_semi")
+    order = ("ts", "kafka_ts", "topic", "partition", "offset")
+    latest = clean.groupBy("camera_id").agg(F.max(F.struct(*order, "car", "motorbike", "bus", "truck")).alias("r")).select("camera_id", "r.*")
+    last = latest.select("camera_id", F.col("ts").alias("last_ts"))
+    recent = clean.join(last, "camera_id").where(F.unix_micros("ts") > F.unix_micros("last_ts") - WINDOW_SECONDS * 1_000_000)
+    current = windows.complete_windows(recent, keys=("camera_id", "last_ts")).where("window_end > last_ts")
+    newest = current.groupBy("camera_id").agg(F.max(F.struct("window_start", "window_end", "sequence")).alias("w")).select("camera_id", "w.*")
+    now_us = messages.agg(F.max(F.unix_micros("kafka_ts"))).first()[0]
+    return registry.status_board(cameras, latest, _forecasts(newest, _bundle(spark, folder)), now_us).select(
+        "camera_id", "district", "last_ts", "silent_s", "total_vehicles", "grade", "forecast_grade")
+
+
 def backtest_window_forecasts(spark: SparkSession, folder: str) -> DataFrame:
     fc = window_forecast_batch(spark, folder)
     c = _clean(spark, folder)
