@@ -4,8 +4,9 @@ A document is its set of five-word shingles, each weighted by how often it
 stands there and how rare it is in the corpus (TF-IDF). Improved consistent
 weighted sampling draws shingles so that two documents draw the same one with
 a probability equal to their weighted Jaccard similarity. Documents that agree
-in a band of draws are candidates; the similarity of each candidate pair is
-then computed in full, and connected documents form a class.
+in a band of draws are candidates, and connected documents form a class. First
+each candidate is compared in full with a central one of its band; then all
+that share a band but no class yet are compared with each other.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ BANDS, ROWS = 9, 4
 SLOTS = 1 << 18
 #: Shingles in a smaller share of the documents all count as equally rare.
 RARE = 0.01
+#: Texts of one band are compared in blocks of about so many.
+BLOCK = 500
 
 
 def shingles(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -140,13 +143,12 @@ class Sampler:
         return np.concatenate([key, two]).view(np.int64).tolist()
 
 
-def candidate_pairs(texts: DataFrame) -> DataFrame:
-    """Pairs (a, b) of `texts` (node, keys) to compare, in number at most the keys of all texts.
+def shared_keys(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The keys that two or more of `texts` (node, keys) have: (node, band, key, n), and the `head` of each key.
 
-    In each group of texts that share a band, all are compared with the most
-    central one, which shares most bands with others; near copies of one
-    original lie nearer to it than to each other. Where two bands in a row
-    agree, texts are also compared with another member.
+    The head of a band is its most central text, which shares most bands with
+    others; near copies of one original lie nearer to it than to each other.
+    Where two bands in a row agree, it is another member.
     """
     members = texts.select("node", F.posexplode("keys").alias("band", "key"))
     sizes = members.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
@@ -154,12 +156,40 @@ def candidate_pairs(texts: DataFrame) -> DataFrame:
     central = shared.where(F.col("band") < BANDS).groupBy("node").agg(F.sum("n").alias("links"))
     rank = F.when(F.col("band") < BANDS, -F.col("links")).otherwise(F.xxhash64("node", "key"))
     heads = shared.join(central, "node").groupBy("key").agg(F.min_by("node", F.struct(rank, "node")).alias("head"))
+    return shared, stored(heads, "heads")
+
+
+def candidate_pairs(shared: DataFrame, heads: DataFrame) -> DataFrame:
+    """Each text with the heads of its keys, as pairs (a, b)."""
     return (
         shared.join(heads, "key").where("node != head")
         .select(F.least("node", "head").alias("a"), F.greatest("node", "head").alias("b")).distinct()
     )
 
 
+def cells_to_compare(shared: DataFrame, heads: DataFrame, classes: DataFrame) -> DataFrame:
+    """What is left to compare in each band after its head: rows (key, i, j, block, node, of).
+
+    `classes` (node, head) are those found so far, and `of` is a text's class.
+    In each cell, the texts of block i are to be compared with those of block j.
+    Texts of a band's largest class need no comparison with each other, so they
+    have blocks of their own, which only meet the blocks of all others.
+    """
+    others = (
+        shared.where((F.col("band") < BANDS) & (F.col("n") > 2)).join(heads, "key").where("node != head").select("key", "node")
+        .join(classes.select("node", F.col("head").alias("of")), "node", "left").withColumn("of", F.coalesce("of", "node"))
+    )
+    sizes = others.groupBy("key", "of").agg(F.count(F.lit(1)).alias("n"))
+    keys = sizes.groupBy("key").agg(F.max(F.struct("n", "of")).alias("most"), F.sum("n").alias("n")).where("n > most.n").select(
+        "key", F.col("most.of").alias("largest"), F.ceil(F.col("most.n") / BLOCK).cast("int").alias("own"),
+        F.ceil((F.col("n") - F.col("most.n")) / BLOCK).cast("int").alias("rest"))
+    spread, large = F.xxhash64("node"), F.col("of") == F.col("largest")
+    block = F.when(large, F.col("rest") + F.pmod(spread, "own")).otherwise(F.pmod(spread, "rest")).cast("int")
+    meets = F.sequence(F.lit(0), F.when(large, F.col("rest")).otherwise(F.col("rest") + F.col("own")) - 1)
+    return others.join(keys, "key").select("key", "node", "of", block.alias("block"), F.explode(meets).alias("x")).select(
+        "key", F.least("block", "x").alias("i"), F.greatest("block", "x").alias("j"), "block", "node", "of")
+
+
 def components(edges: DataFrame) -> DataFrame:
     """The smallest node that each node of `edges` (a, b) is connected with: (node, head).
 
@@ -205,6 +235,31 @@ def find_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
             out.append(weigh.similarity(*last.values()) if len(last) == 2 else 1.0)
         return pd.Series(out, dtype=float)
 
+    weighers = []
+
+    def compare_cell(cell: pd.DataFrame) -> pd.DataFrame:
+        """Pairs of similar texts of different classes; for each text, one of each class."""
+        if not weighers:
+            weighers.append(Weigher(common))
+        block, node = cell["block"].to_numpy(), cell["node"].to_numpy()
+        of = np.unique(cell["of"].to_numpy(), return_inverse=True)[1]
+        left, right = np.flatnonzero(block == cell["i"].iloc[0]), np.flatnonzero(block == cell["j"].iloc[0])
+        pairs = []
+        if len(left) and len(right):
+            sets = [weighers[0](t) for t in cell["text"]]
+            total = np.array([w.sum() for _, w in sets])
+            found, weight = (np.concatenate([sets[r][k] for r in right]) for k in (0, 1))
+            by = np.argsort(found, kind="stable")
+            found, weight, owner = found[by], weight[by], np.repeat(right, [len(sets[r][0]) for r in right])[by]
+            for a in left:
+                start = np.searchsorted(found, sets[a][0])
+                n = np.searchsorted(found, sets[a][0], "right") - start
+                at = np.arange(n.sum()) + np.repeat(start - np.cumsum(n) + n, n)
+                both = np.bincount(owner[at], np.minimum(weight[at], np.repeat(sets[a][1], n)), len(sets))
+                near = np.flatnonzero((both >= threshold * (total + total[a] - both)) & (both > 0) & (of != of[a]))
+                pairs += [(node[a], node[b]) for b in near[np.unique(of[near], return_index=True)[1]]]
+        return pd.DataFrame(pairs, columns=["a", "b"])
+
     sample.__annotations__ = {"texts": pd.Series, "return": pd.Series}
     compare.__annotations__ = {"left": pd.Series, "right": pd.Series, "return": pd.Series}
     node = F.md5(F.col("text").cast("binary"))
@@ -214,7 +269,8 @@ def find_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     keys = F.pandas_udf(sample, "array<long>").asNondeterministic()("text")
     keyed = docs.select("doc_id", node.alias("node"), first.alias("first"), keys.alias("keys"))
     texts = stored(keyed.where("keys IS NOT NULL").groupBy("node").agg(F.min("first").alias("first"), F.any_value("keys").alias("keys")), "texts")
-    pairs = stored(candidate_pairs(texts), "pairs")
+    shared, heads = shared_keys(texts)
+    pairs = stored(candidate_pairs(shared, heads), "pairs")
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     whole = stored(
         docs.select(node.alias("node"), first.alias("first"), "text")
@@ -225,7 +281,13 @@ def find_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         .join(whole.select(F.col("node").alias("b"), F.col("text").alias("right")), "b")
         .where(F.pandas_udf(compare, "double")("left", "right") >= threshold).select("a", "b")
     )
-    classes = texts.select("node", "first").join(components(alike), "node", "left").withColumn("head", F.coalesce("head", "node"))
+    linked = components(alike)
+    more = stored(
+        cells_to_compare(shared, heads, linked).join(whole, "node").groupBy("key", "i", "j")
+        .applyInPandas(compare_cell, "a string, b string").distinct(), "more-pairs")
+    if not more.isEmpty():
+        linked = components(linked.select(F.col("head").alias("a"), F.col("node").alias("b")).union(more))
+    classes = texts.select("node", "first").join(linked, "node", "left").withColumn("head", F.coalesce("head", "node"))
     firsts = classes.groupBy("head").agg(F.min("first").alias("of_class"))
     known = classes.join(firsts, "head").select(F.col("node").alias("_node"), F.col("of_class").alias("_first"))
     found = docs.withColumn("_own", node).join(known, F.col("_own") == F.col("_node"), "left")
