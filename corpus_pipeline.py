@@ -40,8 +40,8 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each class of near duplicates."""
-    return find_near_duplicates(docs).where("is_first").select(docs.columns)
+    """Keep one document of each class of near duplicates, and one row of each document."""
+    return find_near_duplicates(docs).where("is_first").select(docs.columns).dropDuplicates(["doc_id", "text"])
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
