@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from roadgauge.llm.common import table
 
 LINES = 3
+#: All white space of Unicode.
+BLANKS = "".join(c for c in map(chr, range(0x3001)) if c.isspace())
 
 
 def _lines(text: Column) -> Column:
@@ -26,7 +28,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     ends. A window's first place is the one with the smallest doc_id, then
     text hash, then position; a null doc_id comes first.
     """
-    filled = F.filter(F.transform(_lines(F.col("text")), lambda x, i: F.struct(F.trim(x).alias("line"), i.alias("at"))),
+    filled = F.filter(F.transform(_lines(F.col("text")), lambda x, i: F.struct(F.trim(x, F.lit(BLANKS)).alias("line"), i.alias("at"))),
                       lambda x: x["line"] != "")
 
     def window(i: Column) -> Column:
