@@ -153,5 +153,6 @@ def held_out_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents").select("doc_id", "text")
     held_out = F.coalesce(fold(F.col("doc_id")) == 0, F.lit(False))
     labels = table(spark, folder, "labels").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    model = fit_toxicity(docs.where(~held_out).join(labels.where(~held_out), "doc_id"))
+    # There are more labels the more documents there are, so they are never sent whole to every task.
+    model = fit_toxicity(docs.where(~held_out).join(labels.where(~held_out).hint("merge"), "doc_id"))
     return score_toxicity(docs.withColumn("held_out", held_out), model).select("doc_id", "held_out", "score", "predicted")
