@@ -172,7 +172,8 @@ def encode_pieces(docs: DataFrame, model: str) -> DataFrame:
                          pa.array([encoder.library.decode(i.tolist()) if len(i) else "" for i in ids], pa.string())],
                         names=["doc_id", "ids", "decoded"])
         finally:
-            # The encoder's parts point at each other; the worker goes on to other tasks.
+            # The worker goes on to other tasks. Nothing frees an encoder that its automaton still points at.
+            encoder.automaton.clear()
             del encoder
             gc.enable()
             gc.collect()

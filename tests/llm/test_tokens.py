@@ -1,7 +1,9 @@
 """Token ids, token files, packing and subword pieces, against the tokenizer libraries."""
 
+import gc
 import os
 import random
+import weakref
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -69,3 +71,14 @@ def test_pieces_equal_library(odd_docs, tokenizers):
     for r in encode_pieces(odd_docs, path).collect():
         assert r.decoded == encoder.library.decode(r.ids or [])
     assert odd_docs.count() == encode_pieces(odd_docs, path).count() and encode_pieces(odd_docs.limit(0), path).count() == 0
+
+
+def test_encoder_is_freed_with_its_automaton(tokenizers):
+    with open(os.path.join(tokenizers, "piece_bpe_32k.model"), "rb") as f:
+        encoder = PrefixEncoder(f.read())
+    encoder.encode("A few words.")
+    seen = weakref.ref(encoder)
+    encoder.automaton.clear()
+    del encoder
+    gc.collect()
+    assert seen() is None
