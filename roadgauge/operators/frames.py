@@ -71,6 +71,10 @@ def good_frames(frames: DataFrame) -> DataFrame:
 
 def vehicle_counts(frames: DataFrame, detections: DataFrame) -> DataFrame:
     """Boxes per class for every good frame; frames without boxes count zeros."""
+    return _counted(good_frames(frames), detections)
+
+
+def _counted(good: DataFrame, detections: DataFrame) -> DataFrame:
     boxes = detections.dropDuplicates(["frame_id", "box_no"]).select(
         "frame_id", F.try_element_at(class_names(), F.col("class_id")).alias("vehicle")
     )
@@ -78,7 +82,7 @@ def vehicle_counts(frames: DataFrame, detections: DataFrame) -> DataFrame:
         *[F.count_if(F.col("vehicle") == F.lit(n)).cast("int").alias(n) for n in VEHICLE_NAMES],
         F.count_if(F.col("vehicle").isNull()).cast("int").alias("other_boxes"),
     )
-    joined = good_frames(frames).join(per_frame, "frame_id", "left")
+    joined = good.join(per_frame, "frame_id", "left")
     return joined.select(
         "frame_id", "camera_id", "captured_at",
         *[F.coalesce(F.col(n), F.lit(0)).alias(n) for n in (*VEHICLE_NAMES, "other_boxes")],
@@ -87,7 +91,12 @@ def vehicle_counts(frames: DataFrame, detections: DataFrame) -> DataFrame:
 
 def frame_observations(frames: DataFrame, detections: DataFrame, cameras: DataFrame) -> DataFrame:
     """Graded observations of good frames, with the registry location as stored."""
-    counts = vehicle_counts(frames, detections)
+    return observe_frames(good_frames(frames), detections, cameras)
+
+
+def observe_frames(good: DataFrame, detections: DataFrame, cameras: DataFrame) -> DataFrame:
+    """``frame_observations`` of frames that ``good_frames`` has already chosen."""
+    counts = _counted(good, detections)
     reg = cameras.select("camera_id", "location")
     j = counts.join(reg, "camera_id", "left")
     return j.select(

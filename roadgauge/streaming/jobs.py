@@ -13,13 +13,19 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from roadgauge.functions.congestion import computed_grade, is_heavy
-from roadgauge.operators import series, windows
+from roadgauge.operators import series
 from roadgauge.operators.forecast import label_of, load_bundle, score_sequences, standardized_steps
 from roadgauge.sources.log import log_line, write_log_folder
 from roadgauge.sources.messages import clean_observations, decode_records
 from roadgauge.streaming import observations as so
+from roadgauge.streaming.ingest import arriving_frames, start_ingest
+from roadgauge.streaming.sinks import make_folder
+from roadgauge.streaming.windows import SEAL_TOPIC, seal_topic, sealed_windows, window_changes
+
+PREDICTION_SCHEMA = "camera_id string, window_start timestamp, window_end timestamp, predicted_status_label string, prediction_time timestamp"
 
 
 def _paths(work_folder: str, name: str) -> tuple[str, str]:
@@ -45,64 +51,105 @@ def replay_records_from_files(spark: SparkSession, records_folder: str, work_fol
     return a.select("topic", "partition", "offset", "camera_id", "ts", "car", "motorbike", "bus", "truck", "is_valid")
 
 
-def resume_after_restart(spark: SparkSession, records_folder: str, work_folder: str) -> DataFrame:
-    """Stop the archive after its first micro-batch, restart it from the checkpoint, count copies."""
-    out, ckpt = _paths(work_folder, "resume")
-    first = (
-        so.archived(so.replayed_records(spark, records_folder, max_files_per_trigger=1))
-        .writeStream.format("parquet").option("path", out).option("checkpointLocation", ckpt)
-        .partitionBy("event_date").trigger(processingTime="1 second").start()
-    )
-    while first.isActive and not first.recentProgress:
-        first.awaitTermination(1)
-    first.stop()
-    so.start_archive(so.replayed_records(spark, records_folder), out, ckpt).awaitTermination()
-    archived = spark.read.parquet(out)
+def _stop_after_a_batch(query: StreamingQuery) -> None:
+    while query.isActive and not any(p.numInputRows for p in query.recentProgress):
+        query.awaitTermination(1)
+    query.stop()
+
+
+def resume_after_restart(spark: SparkSession, records_folder: str, work_folder: str,
+                         weights: DataFrame, scaler: DataFrame, labels: DataFrame,
+                         max_files_per_trigger: int = 1) -> DataFrame:
+    """Stop the archive and the forecasts midway, restart each from its checkpoint, count the archive's copies.
+
+    Forecasts end in the same folder as those of ``forecast_congestion_stream``;
+    a window that is forecast twice raises an error.
+    """
+    out, ckpt = _paths(work_folder, "archive")
+    _stop_after_a_batch(so.start_archive(so.replayed_records(spark, records_folder, max_files_per_trigger), out, ckpt, available_now=False))
+    archive_observation_stream(spark, records_folder, work_folder)
+    bundle = load_bundle(weights, scaler, labels)
+    predictions, ckpt = _paths(work_folder, "forecast")
+    _stop_after_a_batch(start_forecasts(so.replayed_records(spark, records_folder, max_files_per_trigger), bundle, predictions, ckpt, available_now=False))
+    found = forecast_congestion_stream(spark, records_folder, work_folder, weights, scaler, labels)
+    twice = found.groupBy("camera_id", "window_start").count().where("count > 1").first()
+    if twice:
+        raise RuntimeError(f"forecast {twice['count']} times: {twice['camera_id']} at {twice['window_start']}")
+    archived = spark.read.parquet(out).where(F.col("topic") != SEAL_TOPIC)
     return archived.groupBy("topic", "partition", "offset").agg(F.count(F.lit(1)).alias("archived_copies"))
 
 
-def _window_scope(batch: DataFrame) -> DataFrame:
-    v = _valid(batch).select("camera_id", "ts")
-    return windows.assign_windows(v).select("camera_id", "window_start")
+def stream_window_sequences(spark: SparkSession, records_folder: str, work_folder: str,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
+    """The table of complete windows, kept right after every batch, however late records arrive."""
+    out, ckpt = _paths(work_folder, "windows")
+    changes = window_changes(so.replayed_records(spark, records_folder, max_files_per_trigger))
+    changes.writeStream.outputMode("update").foreachBatch(
+        lambda batch, batch_id: so._write_batch(batch, out, batch_id)
+    ).option("checkpointLocation", ckpt).trigger(availableNow=True).start().awaitTermination()
+    return so.latest_versions(spark, out, ["camera_id", "window_start"])
 
 
-def _complete_in_scope(history: DataFrame, scope: DataFrame) -> DataFrame:
-    cams = scope.select("camera_id").distinct()
-    clean = clean_observations(history.join(cams.select(F.encode("camera_id", "UTF-8").alias("key")), "key", "left_semi"))
-    seq = windows.complete_windows(clean)
-    return seq.join(scope, ["camera_id", "window_start"], "left_semi")
+def _predictions(sequences: DataFrame, bundle: dict) -> DataFrame:
+    """A forecast of each complete window's next grade, with the time at which it was made."""
+    keys = ("camera_id", "window_start", "window_end")
+    x = sequences.select(*keys, standardized_steps(F.col("sequence"), bundle["mean"], bundle["scale"]).alias("x"))
+    return score_sequences(x, bundle, keep=keys).select(
+        *keys, label_of(F.col("predicted_index"), bundle["labels"]).cast("string").alias("predicted_status_label"),
+        F.current_timestamp().alias("prediction_time"))
 
 
-def stream_window_sequences(spark: SparkSession, records_folder: str, work_folder: str) -> DataFrame:
-    """Complete twelve-row windows, each kept once in its final form, however late its records."""
-    base, ckpt = _paths(work_folder, "windows")
-    keys = ["camera_id", "window_start"]
-    so.start_keyed_stream(so.replayed_records(spark, records_folder), base, ckpt, keys, keys,
-                          _window_scope, _complete_in_scope).awaitTermination()
-    return so.latest_versions(spark, so.result_path(base), keys)
+def start_forecasts(records: DataFrame, bundle: dict, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Forecast each complete window once, as soon as the topic is sealed beyond its end."""
+    w = _predictions(sealed_windows(records), bundle).writeStream.format("parquet").option("path", out)
+    w = w.option("checkpointLocation", checkpoint).outputMode("append")
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 second")
+    return w.start()
 
 
 def forecast_congestion_stream(spark: SparkSession, records_folder: str, work_folder: str,
-                               weights: DataFrame, scaler: DataFrame, labels: DataFrame) -> DataFrame:
-    """Next-grade forecasts for complete windows, kept current as records arrive."""
+                               weights: DataFrame, scaler: DataFrame, labels: DataFrame,
+                               max_files_per_trigger: int | None = None) -> DataFrame:
+    """Next-grade forecasts, each written once, when no record can change its window any more.
+
+    Windows wait for a seal of the topic (``windows.seal_topic``); those beyond
+    the last seal stay in the checkpoint for the next run.
+    """
     bundle = load_bundle(weights, scaler, labels)
-    base, ckpt = _paths(work_folder, "forecast")
-    keys = ["camera_id", "window_start"]
+    out, ckpt = _paths(work_folder, "forecast")
+    start_forecasts(so.replayed_records(spark, records_folder, max_files_per_trigger), bundle, out, ckpt).awaitTermination()
+    return spark.read.schema(PREDICTION_SCHEMA).parquet(out)
 
-    def recompute(history, scope):
-        seq = _complete_in_scope(history, scope)
-        x = seq.select("camera_id", "window_start", "window_end",
-                       standardized_steps(F.col("sequence"), bundle["mean"], bundle["scale"]).alias("x"))
-        scored = score_sequences(x, bundle, keep=("camera_id", "window_start", "window_end"))
-        return scored.select(
-            "camera_id", "window_start", "window_end",
-            label_of(F.col("predicted_index"), bundle["labels"]).cast("string").alias("predicted_status_label"),
-            F.current_timestamp().alias("prediction_time"),
-        )
 
-    so.start_keyed_stream(so.replayed_records(spark, records_folder), base, ckpt, keys, keys,
-                          _window_scope, recompute).awaitTermination()
-    return so.latest_versions(spark, so.result_path(base), keys)
+def ingest_frame_observations(spark: SparkSession, frames_folder: str, work_folder: str, detections: DataFrame,
+                              cameras: DataFrame, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Publish and log an observation of each good frame as frames arrive; the ingested observations by frame.
+
+    Records go to ``ingest/topic`` in the work folder and CSV lines to ``ingest/log``.
+    """
+    base = os.path.join(work_folder, "ingest")
+    start_ingest(arriving_frames(spark, frames_folder, max_files_per_trigger), detections, cameras, os.path.join(base, "topic"),
+                 os.path.join(base, "log"), os.path.join(base, "table"), os.path.join(base, "checkpoint")).awaitTermination()
+    return spark.read.parquet(os.path.join(base, "table")).drop("batch")
+
+
+def frames_to_forecasts(spark: SparkSession, frames_folder: str, work_folder: str, detections: DataFrame, cameras: DataFrame,
+                        weights: DataFrame, scaler: DataFrame, labels: DataFrame, max_files_per_trigger: int | None = None) -> DataFrame:
+    """From camera frames to forecasts: frames are published as records, which are read back and forecast."""
+    ingest_frame_observations(spark, frames_folder, work_folder, detections, cameras, max_files_per_trigger)
+    topic = os.path.join(work_folder, "ingest", "topic")
+    seal_topic(spark, topic)
+    bundle = load_bundle(weights, scaler, labels)
+    out, ckpt = _paths(work_folder, "frame_forecasts")
+    windows_of = sealed_windows(so.replayed_records(spark, topic))
+    keys = ("camera_id", "window_start", "window_end")
+    total = F.aggregate("sequence", F.lit(0).cast("long"), lambda n, r: n + r["car"] + r["motorbike"] + r["bus"] + r["truck"])
+    x = windows_of.select(*keys, total.alias("total_vehicles"), standardized_steps(F.col("sequence"), bundle["mean"], bundle["scale"]).alias("x"))
+    scored = score_sequences(x, bundle, keep=(*keys, "total_vehicles"))
+    graded = scored.select(*keys, "total_vehicles", label_of(F.col("predicted_index"), bundle["labels"]).alias("predicted_grade"))
+    (graded.writeStream.format("parquet").option("path", out).option("checkpointLocation", ckpt)
+     .trigger(availableNow=True).start().awaitTermination())
+    return spark.read.schema(graded.schema).parquet(out)
 
 
 def _camera_scope(batch: DataFrame) -> DataFrame:
@@ -213,13 +260,7 @@ def watermarked_window_forecasts(spark: SparkSession, records_folder: str, work_
     g = v.groupBy("camera_id", F.window("ts", "180 seconds", "15 seconds").alias("w")).agg(
         F.sort_array(F.collect_list(row)).alias("sequence")
     ).where(F.size("sequence") == 12)
-    x = g.select("camera_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                 standardized_steps(F.col("sequence"), bundle["mean"], bundle["scale"]).alias("x"))
-    scored = score_sequences(x, bundle, keep=("camera_id", "window_start", "window_end")).select(
-        "camera_id", "window_start", "window_end",
-        label_of(F.col("predicted_index"), bundle["labels"]).cast("string").alias("predicted_status_label"),
-        F.current_timestamp().alias("prediction_time"),
-    )
+    scored = _predictions(g.select("camera_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "sequence"), bundle)
     (scored.writeStream.format("parquet").option("path", out).option("checkpointLocation", ckpt)
      .outputMode("append").trigger(availableNow=True).start().awaitTermination())
     return spark.read.parquet(out)
@@ -238,13 +279,7 @@ def forecast_update_mode(spark: SparkSession, records_folder: str, work_folder:
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         full = batch.where(F.size("sequence") == 12)
-        x = full.select("camera_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                        standardized_steps(F.col("sequence"), bundle["mean"], bundle["scale"]).alias("x"))
-        scored = score_sequences(x, bundle, keep=("camera_id", "window_start", "window_end")).select(
-            "camera_id", "window_start", "window_end",
-            label_of(F.col("predicted_index"), bundle["labels"]).cast("string").alias("predicted_status_label"),
-            F.current_timestamp().alias("prediction_time"),
-        )
+        scored = _predictions(full.select("camera_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "sequence"), bundle)
         so._write_batch(scored, out, batch_id)
 
     (g.writeStream.outputMode("update").foreachBatch(per_batch).option("checkpointLocation", ckpt)
@@ -253,26 +288,31 @@ def forecast_update_mode(spark: SparkSession, records_folder: str, work_folder:
 
 
 def consume_and_fan_out(spark: SparkSession, records_folder: str, work_folder: str,
-                        weights: DataFrame, scaler: DataFrame, labels: DataFrame) -> DataFrame:
-    """Archive and forecast side by side from one source definition until either stops."""
+                        weights: DataFrame, scaler: DataFrame, labels: DataFrame,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Archive and forecast side by side while the topic is read once, until either stops.
+
+    The archive stream reads the topic and keeps each record's raw bytes; the
+    forecast stream reads the archive. When the archive has reached the end of
+    the topic, the forecasts catch up with it and stop. When either fails, the
+    other is stopped and the failure raised.
+    """
     bundle = load_bundle(weights, scaler, labels)
-    records = so.replayed_records(spark, records_folder)
-    a_out, a_ckpt = _paths(work_folder, "fanout_archive")
-    base, f_ckpt = _paths(work_folder, "fanout_forecast")
-    keys = ["camera_id", "window_start"]
-
-    def recompute(history, scope):
-        seq = _complete_in_scope(history, scope)
-        x = seq.select("camera_id", "window_start", "window_end",
-                       standardized_steps(F.col("sequence"), bundle["mean"], bundle["scale"]).alias("x"))
-        scored = score_sequences(x, bundle, keep=("camera_id", "window_start", "window_end"))
-        return scored.select("camera_id", "window_start", "window_end",
-                             label_of(F.col("predicted_index"), bundle["labels"]).cast("string")
-                             .alias("predicted_status_label"),
-                             F.current_timestamp().alias("prediction_time"))
-
-    archive = so.start_archive(records, a_out, a_ckpt, name="archive")
-    forecast = so.start_keyed_stream(records, base, f_ckpt, keys, keys, _window_scope, recompute)
+    archive_out, archive_ckpt = _paths(work_folder, "fanout_archive")
+    out, ckpt = _paths(work_folder, "fanout_forecast")
+    make_folder(spark, archive_out)
+    archive = so.start_archive(so.replayed_records(spark, records_folder, max_files_per_trigger), archive_out, archive_ckpt,
+                               name="archive", keep=("key", "value"))
+    forecast = start_forecasts(so.replayed_records(spark, archive_out), bundle, out, ckpt, available_now=False)
+    try:
+        while archive.isActive and forecast.isActive:
+            archive.awaitTermination(1)
+        if archive.exception() is None and forecast.isActive:
+            forecast.processAllAvailable()
+    finally:
+        archive.stop()
+        forecast.stop()
     for query in (archive, forecast):
-        query.awaitTermination()
-    return so.latest_versions(spark, so.result_path(base), keys)
+        if query.exception() is not None:
+            raise query.exception()
+    return spark.read.schema(PREDICTION_SCHEMA).parquet(out)
