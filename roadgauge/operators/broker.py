@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadgauge.constants import LATE_SECONDS
@@ -32,6 +32,11 @@ def shape_mix(decoded: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("records"), F.count_if("is_valid").alias("valid"))
 
 
+def _readable(c: str) -> Column:
+    """Bytes as UTF-8 text, malformed ones as replacement characters."""
+    return F.make_valid_utf8(F.col(c).cast("string"))
+
+
 def resent_records(messages: DataFrame) -> DataFrame:
     """(topic, key, value) groups sent more than once, with their broker time span."""
     return (
@@ -40,7 +45,7 @@ def resent_records(messages: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("copies"), F.min("kafka_ts").alias("first_kafka_ts"),
              F.max("kafka_ts").alias("last_kafka_ts"))
         .where(F.col("copies") > 1)
-        .select("topic", F.decode("key", "UTF-8").alias("camera_id"), F.decode("value", "UTF-8").alias("value_text"),
+        .select("topic", _readable("key").alias("camera_id"), _readable("value").alias("value_text"),
                 "copies", "first_kafka_ts", "last_kafka_ts")
     )
 
@@ -76,6 +81,6 @@ def heavy_keys(messages: DataFrame, min_share: float = 0.01) -> DataFrame:
     counts = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("records"))
     n = keyed.select(F.count(F.lit(1))).scalar()
     return (
-        counts.select(F.decode("key", "UTF-8").alias("key"), "records", (F.col("records") / n).alias("share"))
+        counts.select(_readable("key").alias("key"), "records", (F.col("records") / n).alias("share"))
         .where(F.col("share") >= F.lit(min_share))
     )

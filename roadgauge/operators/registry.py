@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadgauge.constants import FACTORY_DEFAULT_ID, SESSION_GAP_SECONDS, SLIDE_SECONDS
-from roadgauge.functions.congestion import computed_grade, congestion_score, is_heavy
+from roadgauge.functions.congestion import computed_grade, congestion_score, is_heavy, vehicle_total
 from roadgauge.functions.text import clean_location
 from roadgauge.functions.timeparse import local_date, local_hour
+from roadgauge.operators.nearest import nearest_others
 from roadgauge.operators.series import previous_row, with_bucket
+from roadgauge.sources.tables import checkpointed
 
 
 def registry_quality(cameras: DataFrame) -> DataFrame:
@@ -129,3 +131,23 @@ def status_board(cameras: DataFrame, latest: DataFrame, forecasts: DataFrame, no
         cameras.select("camera_id", "district").join(state, "camera_id", "left")
         .join(forecasts.select("camera_id", F.col("predicted_grade").alias("forecast_grade")), "camera_id", "left")
     )
+
+
+def stand_ins(cameras: DataFrame, observations: DataFrame) -> DataFrame:
+    """Each located camera's nearest other one, and how closely their hourly traffic agrees.
+
+    ``correlation`` is Pearson's, over the UTC hours in which both were
+    observed; it is null for fewer than two such hours or constant traffic.
+    """
+    pairs = nearest_others(cameras.select("camera_id", "latitude", "longitude"), "camera_id")
+    hour = F.floor(F.unix_micros("ts") / F.lit(3_600_000_000)).alias("hour")
+    hourly = observations.groupBy("camera_id", hour).agg(F.avg(vehicle_total().cast("double")).alias("mean"))
+    hourly = checkpointed(hourly.join(cameras.select("camera_id").distinct(), "camera_id", "left_semi"))
+    own = pairs.join(hourly, "camera_id").select("camera_id", "other", "hour", F.col("mean").alias("own"))
+    theirs = hourly.select(F.col("camera_id").alias("other"), "hour", F.col("mean").alias("theirs"))
+    correlation = F.try_divide(F.covar_pop("own", "theirs"), F.stddev_pop("own") * F.stddev_pop("theirs"))
+    varied = (F.min("own") < F.max("own")) & (F.min("theirs") < F.max("theirs"))
+    agree = own.join(theirs, ["other", "hour"]).groupBy("camera_id").agg(
+        F.count(F.lit(1)).alias("hours"), F.when(varied, correlation).alias("correlation"))
+    return pairs.join(agree, "camera_id", "left").select(
+        "camera_id", F.col("other").alias("stand_in_id"), "distance_km", F.coalesce("hours", F.lit(0)).alias("shared_hours"), "correlation")

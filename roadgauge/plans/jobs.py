@@ -15,7 +15,7 @@ from roadgauge.constants import FACTORY_DEFAULT_ID, LATE_SECONDS, WINDOW_SECONDS
 from roadgauge.functions.congestion import computed_grade, congestion_score, vehicle_total
 from roadgauge.functions.text import location_key
 from roadgauge.functions.timeparse import local_date, utc_hour, weekday
-from roadgauge.operators import broker, crawl, frames, profiles, registry, series, training, windows
+from roadgauge.operators import broker, crawl, frames, profiles, promotion, registry, series, training, windows
 from roadgauge.operators.forecast import label_of, load_bundle, log_loss, score_sequences, standardized_steps
 from roadgauge.operators.forecast import validate_bundle as _validate_bundle
 from roadgauge.sources import log as logsrc
@@ -200,6 +200,11 @@ def district_daily_heavy_minutes(spark: SparkSession, folder: str) -> DataFrame:
     return registry.district_heavy_minutes(_clean(spark, folder), _t(spark, folder, "cameras"))
 
 
+def stand_in_cameras(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest other camera for each camera that might fail, and how closely their traffic agrees."""
+    return registry.stand_ins(_t(spark, folder, "cameras"), _clean(spark, folder))
+
+
 def shared_key_locations(spark: SparkSession, folder: str) -> DataFrame:
     return registry.shared_key_series(_clean(spark, folder), FACTORY_DEFAULT_ID)
 
@@ -458,15 +463,14 @@ def train_forecaster(spark: SparkSession, folder: str, bundle_folder: str, max_e
 
     Returns one row per epoch run with training and validation loss and accuracy.
     """
-    from roadgauge.constants import FEATURES
-    from roadgauge.operators import trainer
+    return promotion.train_bundle(read_traffic_log(spark, folder), bundle_folder, max_epochs, patience)
 
-    rows = read_traffic_log(spark, folder)
-    scaler = training.fit_scaler(rows)
-    labels = training.fit_labels(rows)
-    mean, scale, label_list = training.fit_all(rows)
-    samples = training.with_label_index(training.raw_samples(rows, mean, scale), label_list)
-    best, history = trainer.train(spark, samples, k=len(label_list), n_features=len(FEATURES),
-                                  max_epochs=max_epochs, patience=patience)
-    trainer.save_bundle(spark, best, scaler, labels, list(FEATURES), bundle_folder)
-    return history
+
+def retrain_and_promote_forecaster(spark: SparkSession, folder: str, models: str, max_epochs: int = 100, patience: int = 10) -> DataFrame:
+    """Retrain on the current log and put the better of the new and the stored bundle into use.
+
+    The winner becomes the newest version in ``models``, from where
+    ``promotion.current_bundle`` loads it.
+    """
+    stored = tuple(_t(spark, folder, name) for name in promotion.TABLES)
+    return promotion.retrain(read_traffic_log(spark, folder), stored, models, max_epochs, patience)

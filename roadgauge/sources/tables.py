@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import os
+import tempfile
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,3 +26,34 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     if d:
         return d
     return spark.conf.get("spark.checkpoint.dir", None) or None
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Compute a table once and keep it in the checkpoint folder that the cluster shares; a local session gets its own."""
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(checkpoint_root(df.sparkSession) or tempfile.mkdtemp(prefix="roadgauge-"))
+    return df.checkpoint()
+
+
+def hadoop_path(spark: SparkSession, name: str):
+    """A path and its file system, whichever store it is in."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(name)
+    return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def write_whole(spark: SparkSession, target: str, write: Callable[[str], None]) -> bool:
+    """Let ``write`` fill a new folder, then show it as ``target`` by one rename; false if that was there before.
+
+    Until then the folder has a hidden name beside the target, so readers
+    never see half of it, and a write that stopped midway leaves no trace for them.
+    """
+    path, files = hadoop_path(spark, target)
+    if files.exists(path):
+        return False
+    parent, last = target.rsplit("/", 1)
+    hidden = f"{parent}/_{last.replace('=', '-')}-{uuid.uuid4().hex}"
+    write(hidden)
+    if not files.rename(hadoop_path(spark, hidden)[0], path):
+        raise OSError(f"{target} could not be put in place")
+    return True
