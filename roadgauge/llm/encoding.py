@@ -21,7 +21,9 @@ def _byte_letters() -> dict[str, int]:
 
 
 class TokenEncoder:
-    """Encodes texts exactly as the `tokenizers` library does, without special tokens.
+    """Encodes texts exactly as the `tokenizers` library does when it adds no special tokens.
+
+    A special token that is written out in a text gets its own id, as there.
 
     Where the file is a plain byte-level BPE whose merges stand in id order,
     texts of common characters go through `tiktoken`, which gives the same ids
@@ -33,7 +35,6 @@ class TokenEncoder:
         from tokenizers import Tokenizer
 
         self.library = Tokenizer.from_file(path)
-        self.library.encode_special_tokens = True
         self.fast = None
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
@@ -50,14 +51,14 @@ class TokenEncoder:
             if made == sorted(set(made)):
                 import tiktoken
 
-                special = {t["content"] for t in spec.get("added_tokens", [])}
+                special = self.special = {t["content"] for t in spec.get("added_tokens", [])}
                 ranks = {bytes(letters[c] for c in t): i for t, i in vocab.items() if t not in special}
                 self.fast = tiktoken.Encoding("vocabulary", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     def ids(self, text: str | None, end: int) -> np.ndarray:
         """The text's ids and the end id; a null text is empty."""
         text = text or ""
-        if self.fast and _PLAIN.fullmatch(text):
+        if self.fast and _PLAIN.fullmatch(text) and not any(t in text for t in self.special):
             got = self.fast.encode_ordinary(text)
         else:
             got = self.library.encode(text, add_special_tokens=False).ids

@@ -8,12 +8,12 @@ how far its rank is from its rank in the profile.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,7 +21,7 @@ from roadgauge._shipping import ship_by_value
 from roadgauge.llm.common import fold, table
 
 UNKNOWN = "und"
-_NOT_LETTERS = re.compile(r"[\W\d_]+")
+_NOT_LETTERS = regex.compile(r"\P{L}+")
 _SPACE = 32
 #: Letters a step looks at when counting a language's n-grams.
 _STEP = 1 << 22
@@ -114,7 +114,7 @@ def identify_language(docs: DataFrame, profiles: dict[str, list[int]], size: int
 def held_out_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Learn the profiles on four fifths of the documents and name every document's language."""
     docs = table(spark, folder, "documents")
-    held_out = fold(F.col("doc_id")) == 0
+    held_out = F.coalesce(fold(F.col("doc_id")) == 0, F.lit(False))
     profiles = learn_profiles(docs.where(~held_out))
     return identify_language(docs.select("doc_id", "text", held_out.alias("held_out")), profiles).select(
         "doc_id", "held_out", "lang_pred", "score")

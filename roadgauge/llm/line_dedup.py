@@ -67,10 +67,13 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
         F.col("doc_id").alias("_id"), F.col("row_hash").alias("_hash"), F.col("removed").alias("_removed"))
     joined = docs.drop("removed_lines").withColumn("_row", F.xxhash64("doc_id", "text")).join(
         found, (F.col("_row") == F.col("_hash")) & F.col("doc_id").eqNullSafe(F.col("_id")), "left")
-    lines = _lines(F.col("text"))
-    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_removed"))
-    text = F.when(F.col("_removed").isNull(), F.col("text")).otherwise(
-        F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n"))
+
+    def left(lines: Column) -> Column:
+        places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_removed"))
+        return F.array_join(F.transform(places, lambda i: F.get(lines, i)), "\n")
+
+    # As the item of a list, the lines are split once a text and not once a line.
+    text = F.when(F.col("_removed").isNull(), F.col("text")).otherwise(F.transform(F.array(_lines(F.col("text"))), left)[0])
     return joined.withColumns({"text": text, "removed_lines": F.coalesce(F.size("_removed"), F.lit(0))}).drop(
         "_id", "_hash", "_removed", "_row")
 

@@ -83,11 +83,12 @@ def repeated_words(words: list[str]) -> int:
     return int((often[2:] | often[1:-1] | often[:-2]).sum())
 
 
-def fit_line_model(labelled: DataFrame, most_documents: int = 4000, rounds: int = 300, ridge: float = 1e-3) -> LineModel:
+def fit_line_model(labelled: DataFrame, most_documents: int = 4000, most_lines: int = 500, rounds: int = 300, ridge: float = 1e-3) -> LineModel:
     """Fit the field on up to `most_documents` rows of (doc_id, text, good), by gradient ascent on the likelihood.
 
     Which rows are taken depends on a hash of the doc_id alone. Rows without
-    text or label are left out; with only one kind of label all lines count as
+    text or label, and texts of over `most_lines` lines, teach nothing, so the
+    fit's memory is bounded; with only one kind of label all lines count as
     content.
     """
     ship_by_value()
@@ -96,7 +97,7 @@ def fit_line_model(labelled: DataFrame, most_documents: int = 4000, rounds: int
         return texts.map(lambda t: np.array(line_features(t)[0], np.float64).ravel())
 
     measure.__annotations__ = {"texts": pd.Series, "return": pd.Series}
-    known = labelled.where("text IS NOT NULL AND good IS NOT NULL")
+    known = labelled.where("text IS NOT NULL AND good IS NOT NULL").where(F.size(F.split("text", "\n")) <= most_lines)
     ids = known.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(most_documents)
     rows = (
         known.join(F.broadcast(ids.distinct()), "doc_id")

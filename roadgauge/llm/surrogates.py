@@ -7,7 +7,9 @@ without a leading zero or American grouping, and cards of 13 digits. Each
 distinct entity gets one surrogate of its own type, derived from a secret key,
 so the same person stays the same throughout the corpus, and two entities never
 share a surrogate. Digits replace digits and letters letters of the same case,
-so the format stays; names keep the title's gender and the script.
+so the format stays; names keep the title's gender and the script. First and
+last names and the domains of addresses have surrogates of their own, so that
+"Mr John Smith" stays the "Mr Smith" of the next page.
 """
 
 from __future__ import annotations
@@ -40,7 +42,7 @@ COUNTRY = (
 _NEXT = r"(?:[ \u00A0.()/-]{0,3}[0-9])"
 #: What an entity of each kind looks like; the first that fits decides.
 PATTERNS = {
-    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
+    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@(?!\.)[\p{L}\p{N}.-]*[\p{L}\p{N}-]\.\p{L}{2,}",
     "secret": r"(?<![A-Za-z0-9])(?=[a-fA-F]*[0-9])(?:[0-9a-f]{32,}|[0-9A-F]{32,})(?![A-Za-z0-9])",
     "token": (
         rf"(?<![\p{{L}}\p{{N}}_-])(?:A[KS]IA[A-Z0-9]{{16}}(?![A-Za-z0-9])"
@@ -87,6 +89,8 @@ SYLLABLES = {
 #: Kinds whose surrogate is a row of digits, written into the entity's own format.
 _DIGITS = ("card", "ssn", "phone")
 MOST_ATTEMPTS = 100
+#: From this draw on, a crowded format gets longer surrogates.
+_ROOMY = 6
 
 
 def entity_kind(entity: Column) -> Column:
@@ -122,45 +126,66 @@ def _draw(stream: Column, i: Column) -> Column:
     return F.conv(F.substring(stream, i % 32 * 4 + 1, F.lit(4)), 16, 10).cast("int")
 
 
+def _parts(kind: Column, key: Column) -> Column:
+    """What of an entity has a surrogate of its own: each of a person's names, an address and its domain, else the whole."""
+    names = F.transform(F.split(F.substring(key, 3, 1 << 20), " "), lambda n: F.struct(kind.alias("kind"), F.concat(F.left(key, F.lit(2)), n).alias("key")))
+    whole = F.struct(kind.alias("kind"), key.alias("key"))
+    domain = F.struct(F.lit("domain").alias("kind"), F.substring_index(key, "@", -1).alias("key"))
+    return F.when(kind == "name", names).when(kind == "email", F.array(whole, domain)).otherwise(F.array(whole))
+
+
+def _joined(kind: Column, parts: Column) -> Column:
+    """An entity's surrogate from those of its parts, in order."""
+    return (
+        F.when(kind == "name", F.concat(F.left(parts[0], F.lit(2)), F.array_join(F.transform(parts, lambda p: F.substring(p, 3, 1 << 20)), " ")))
+        .when(kind == "email", F.concat(F.substring_index(parts[0], "@", 1), F.lit("@"), F.get(parts, F.lit(1)))).otherwise(parts[0])
+    )
+
+
 def _alike(text: Column, stream: Column, letters: str = "abcdefghijklmnopqrstuvwxyz") -> Column:
-    """`text` with other digits and other Latin letters in their places."""
+    """`text` with other digits and letters in their places; letters of other scripts than Cyrillic become Latin ones."""
+    russian = "абвгдежзиклмнопрстуфхцчшэюя"
+
     def other(c: Column, i: Column) -> Column:
         n = _draw(stream, i)
+        cyrillic = F.substring(F.lit(russian), n % len(russian) + 1, F.lit(1))
         return (
             F.when(c.between("0", "9"), (n % 10).cast("string"))
             .when(c.between("a", "z"), F.substring(F.lit(letters), n % len(letters) + 1, F.lit(1)))
-            .when(c.between("A", "Z"), F.upper(F.substring(F.lit(letters), n % len(letters) + 1, F.lit(1)))).otherwise(c)
+            .when(c.between("A", "Z"), F.upper(F.substring(F.lit(letters), n % len(letters) + 1, F.lit(1))))
+            .when(c.between("а", "я"), cyrillic).when(c.between("А", "Я"), F.upper(cyrillic))
+            .when((c > "z") & c.rlike(r"^\p{L}$"), F.substring(F.lit(letters), n % len(letters) + 1, F.lit(1))).otherwise(c)
         )
 
     return F.array_join(F.transform(F.split(text, ""), other), "")
 
 
-def _person(key: Column, stream: Column) -> Column:
-    """As many names as the person has, of syllables of the same script, with an ending for the gender."""
-    def name(part: Column, i: Column) -> Column:
-        def spell(script: str, woman: str, man: str) -> Column:
-            syllables = F.array(*map(F.lit, SYLLABLES[script].split(" ")))
-            spelled = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(3)), lambda k: F.get(
-                syllables, _draw(stream, i * 4 + k) % len(SYLLABLES[script].split(" ")))), "")
-            return F.initcap(F.concat(spelled, F.when(key.startswith("f:"), woman).otherwise(man)))
+def _name(key: Column, stream: Column, longer: int) -> Column:
+    """A name of syllables of the same script, with an ending for the gender."""
+    part = F.substring(key, 3, 1 << 20)
 
-        written = F.when(part.rlike(r"\p{IsCyrillic}"), spell("cyrillic", "на", "н")).otherwise(spell("latin", "na", "n"))
-        return F.when(part == F.upper(part), F.upper(written)).otherwise(written)
+    def spell(script: str, woman: str, man: str) -> Column:
+        syllables = SYLLABLES[script].split(" ")
+        spelled = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(3 + longer)), lambda k: F.get(
+            F.array(*map(F.lit, syllables)), _draw(stream, k) % len(syllables))), "")
+        return F.initcap(F.concat(spelled, F.when(key.startswith("f:"), woman).otherwise(man)))
 
-    return F.concat(F.left(key, F.lit(2)), F.array_join(F.transform(F.split(F.substring(key, 3, 1 << 20), " "), name), " "))
+    written = F.when(part.rlike(r"\p{IsCyrillic}"), spell("cyrillic", "на", "н")).otherwise(spell("latin", "na", "n"))
+    return F.concat(F.left(key, F.lit(2)), F.when(part == F.upper(part), F.upper(written)).otherwise(written))
 
 
-def _surrogate(kind: Column, key: Column, attempt: Column, secret: str) -> Column:
-    stream = F.sha2(F.concat_ws("|", F.lit(secret), kind, key, attempt.cast("string")), 512)
-    at = F.substring_index(key, "@", -1)
-    domain = F.sha2(F.concat_ws("|", F.lit(secret), F.lit("domain"), at), 512)
-    top = F.regexp_extract(at, r"\.[a-z]+$", 0)
+def _surrogate(kind: Column, key: Column, attempt: int, secret: str) -> Column:
+    """An address keeps its domain here, which has a surrogate of its own."""
+    stream = F.sha2(F.concat_ws("|", F.lit(secret), kind, key, F.lit(str(attempt))), 512)
+    longer = max(0, attempt - _ROOMY + 1)
+    more = F.lit("x" * longer)
+    top = F.regexp_extract(key, r"\.\p{L}+$", 0)
     issuer = F.when(kind == "iban", F.left(key, F.lit(2))).otherwise(F.regexp_extract(key, f"^{ISSUED}", 0))
     return (
-        F.when(kind == "email", F.concat(_alike(F.substring_index(key, "@", 1), stream), F.lit("@"),
-                                         _alike(F.left(at, F.length(at) - F.length(top)), domain), top))
+        F.when(kind == "email", F.concat(_alike(F.concat(F.substring_index(key, "@", 1), more), stream), F.lit("@"), F.substring_index(key, "@", -1)))
+        .when(kind == "domain", F.concat(_alike(F.concat(F.left(key, F.length(key) - F.length(top)), more), stream), top))
         .when(kind == "ip", F.array_join(F.transform(F.sequence(F.lit(0), F.lit(3)), lambda i: (_draw(stream, i) % 256).cast("string")), "."))
-        .when(kind == "name", _person(key, stream)).when(kind.isin("secret", "ipv6"), _alike(key, stream, "abcdef"))
+        .when(kind == "name", _name(key, stream, longer)).when(kind.isin("secret", "ipv6"), _alike(key, stream, "abcdef"))
         .when(kind.isin("token", "iban"), F.concat(issuer, _alike(F.substring(key, F.length(issuer) + 1, F.length(key)), stream)))
         .otherwise(_alike(key, stream))
     )
@@ -169,14 +194,16 @@ def _surrogate(kind: Column, key: Column, attempt: Column, secret: str) -> Colum
 def assign_surrogates(entities: DataFrame, secret: str) -> DataFrame:
     """One surrogate for each distinct (kind, key): no two alike, and none equal to an entity of the corpus.
 
-    Where a draw is taken, the entity later in the alphabet draws again. A type
-    whose format has no room left raises an error rather than let two share one.
+    Where a draw is taken, the entity later in the alphabet draws again. Names
+    and addresses get longer where they are crowded. A type of fixed length
+    without room left raises an error rather than let two share one.
     """
     known = stored(entities.select("kind", "key").distinct(), "entities")
-    real = known.withColumnRenamed("key", "surrogate")
+    # An address is never a real one, as its new domain isn't.
+    real = known.where("kind != 'email'").withColumnRenamed("key", "surrogate")
     left, parts = known, []
     for attempt in range(MOST_ATTEMPTS):
-        drawn = left.withColumn("surrogate", _surrogate(F.col("kind"), F.col("key"), F.lit(attempt), secret)).join(
+        drawn = left.withColumn("surrogate", _surrogate(F.col("kind"), F.col("key"), attempt, secret)).join(
             real, ["kind", "surrogate"], "left_anti")
         for part in parts:
             drawn = drawn.join(part, ["kind", "surrogate"], "left_anti")
@@ -223,10 +250,15 @@ def replace_personal_data(docs: DataFrame, secret: str = "roadgauge") -> DataFra
         docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_hash"), F.posexplode(
             F.regexp_extract_all("text", F.lit(ANY), F.lit(0))).alias("at", "entity"))
         .withColumn("kind", entity_kind(entity)).withColumn("key", entity_key(F.col("kind"), entity)), "personal-data")
+    place = ["doc_id", "row_hash", "at", "entity", "whole"]
+    parts = found.withColumnRenamed("kind", "whole").select(
+        *place, F.posexplode(_parts(F.col("whole"), F.col("key"))).alias("part", "own")).select(*place, "part", "own.*")
+    spelled = parts.join(assign_surrogates(parts, secret), ["kind", "key"]).groupBy(*place).agg(
+        F.sort_array(F.collect_set(F.struct("part", "surrogate")))["surrogate"].alias("parts"))
     named = (
-        found.join(assign_surrogates(found, secret), ["kind", "key"])
+        spelled.withColumn("surrogate", _joined(F.col("whole"), F.col("parts")))
         .groupBy(F.col("doc_id").alias("_id"), F.col("row_hash").alias("_hash"))
-        .agg(F.sort_array(F.collect_set(F.struct("at", _written(F.col("kind"), entity, F.col("surrogate")).alias("new")))).alias("_new"))
+        .agg(F.sort_array(F.collect_set(F.struct("at", _written(F.col("whole"), entity, F.col("surrogate")).alias("new")))).alias("_new"))
     )
     joined = docs.drop("n_replaced").withColumn("_row", F.xxhash64("doc_id", "text")).join(
         named, (F.col("_row") == F.col("_hash")) & F.col("doc_id").eqNullSafe(F.col("_id")), "left")

@@ -16,14 +16,12 @@ from roadgauge.llm.token_files import EliasFano, read_token_files, write_token_f
 
 def expected(tokenizers, docs):
     t = Tokenizer.from_file(os.path.join(tokenizers, "byte_bpe_50k.json"))
-    t.encode_special_tokens = True
     return sorted(((-1 if r.doc_id is None else r.doc_id), [*t.encode(r.text or "", add_special_tokens=False).ids, 0]) for r in docs.collect())
 
 
 def test_encoder_equals_library(tokenizers):
     path = os.path.join(tokenizers, "byte_bpe_50k.json")
     ours, theirs = TokenEncoder(path), Tokenizer.from_file(path)
-    theirs.encode_special_tokens = True
     random.seed(1)
     parts = ["the", " cat", "'s", "  ", "\n", "\t", "é", "ß", "²", "42", "<|endoftext|>", "!?", "\xa0", "中", "…", " "]
     for _ in range(2000):
