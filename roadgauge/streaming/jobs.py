@@ -21,6 +21,7 @@ from roadgauge.operators.forecast import label_of, load_bundle, score_sequences,
 from roadgauge.sources.log import log_line, write_log_folder
 from roadgauge.sources.messages import clean_observations, decode_records
 from roadgauge.streaming import observations as so
+from roadgauge.streaming.compaction import compact_archive
 from roadgauge.streaming.ingest import arriving_frames, start_ingest
 from roadgauge.streaming.sinks import make_folder
 from roadgauge.streaming.windows import SEAL_TOPIC, seal_topic, sealed_windows, window_changes
@@ -45,6 +46,13 @@ def archive_observation_stream(spark: SparkSession, records_folder: str, work_fo
     return spark.read.parquet(out)
 
 
+def compact_observation_archive(spark: SparkSession, records_folder: str, work_folder: str,
+                                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Archive the topic in batches, then bring each day's many small files down to what its size calls for."""
+    archive_observation_stream(spark, records_folder, work_folder, max_files_per_trigger)
+    return compact_archive(spark, _paths(work_folder, "archive")[0])
+
+
 def replay_records_from_files(spark: SparkSession, records_folder: str, work_folder: str) -> DataFrame:
     """Decode stored records replayed from files; the final table has each record once."""
     a = archive_observation_stream(spark, records_folder, work_folder)
