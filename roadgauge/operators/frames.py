@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 
 from roadgauge.constants import LOCAL_OFFSET_HOURS, VEHICLE_CLASSES, VEHICLE_NAMES
 from roadgauge.functions.congestion import computed_grade, vehicle_total
-from roadgauge.operators.series import previous_row, with_bucket
+from roadgauge.operators.series import previous_row, running_count, with_bucket
 
 JPEG_MAGIC = bytes([0xFF, 0xD8])
+#: Header and length of a camera's small grey images: 160 x 96 pixels of one byte.
+GREY_HEADER = b"P5\n160 96\n255\n"
+GREY_BYTES = len(GREY_HEADER) + 160 * 96
 
 
 def _has_url() -> Column:
@@ -180,3 +183,20 @@ def gaps_by_local_hour(outcomes: DataFrame) -> DataFrame:
     )
     return begun.union(silent).groupBy("camera_id", "local_hour").agg(
         F.sum("gap").alias("gaps"), F.sum("slow").alias("slow"), F.sum("break").alias("breaks"), (F.sum("us") / 1e6).alias("silent_s"))
+
+
+def frozen_stretches(images: DataFrame) -> DataFrame:
+    """Runs of two or more equal images in a row, per camera.
+
+    Null and broken images are passed over; images stored twice count once.
+    Images are compared by a digest, so their bytes are never sorted.
+    """
+    whole = (F.length("image") == GREY_BYTES) & (F.substring("image", 1, len(GREY_HEADER)) == F.lit(GREY_HEADER))
+    order = ["captured_at", "image_id"]
+    rows = images.where(whole).select("camera_id", *order, F.sha2("image", 256).alias("digest")).dropDuplicates(["image_id"])
+    rows = previous_row(with_bucket(rows, "captured_at"), ["camera_id"], order, ["digest"])
+    rows = rows.withColumn("_new", ~F.col("digest").eqNullSafe(F.col("prev_digest")))
+    runs = running_count(rows, ["camera_id"], order, "_new", "_run").groupBy("camera_id", "_run").agg(
+        F.min(F.struct(*order)).alias("first"), F.max("captured_at").alias("frozen_to"), F.count(F.lit(1)).alias("images"))
+    return runs.where("images > 1").select("camera_id", F.col("first.image_id").alias("first_image_id"),
+                                           F.col("first.captured_at").alias("frozen_from"), "frozen_to", "images")

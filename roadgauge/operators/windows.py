@@ -46,26 +46,14 @@ def assign_windows(obs: DataFrame, keys=("camera_id",), length_s: int = WINDOW_S
     return out.withColumn("window_end", F.col("window_start") + F.expr(f"INTERVAL {length_s} SECONDS"))
 
 
-def complete_windows(obs: DataFrame, keys=("camera_id",), size: int = SEQUENCE_LENGTH,
-                     length_s: int = WINDOW_SECONDS, step_s: int = SLIDE_SECONDS) -> DataFrame:
-    """Windows holding exactly ``size`` rows, each with its rows as a sorted ``sequence``.
+def _windows_of_slots(slots: DataFrame, keys: list[str], values: list[str], length_s: int, step_s: int) -> DataFrame:
+    """Every window that holds a slot: its first slot's number and the slots inside, each with its ``values``.
 
-    ``obs`` needs the keys, ts, the four counts and traffic_status. The
-    sequence is sorted by (ts, car, motorbike, bus, truck, status), copies kept.
+    ``slots`` has one row for each key and ``_slot``, in units of what length and step share.
     """
-    keys = list(keys)
     slot_s = math.gcd(length_s, step_s)
-    slot_us, span, stride = slot_s * 1_000_000, length_s // slot_s, step_s // slot_s
+    span, stride = length_s // slot_s, step_s // slot_s
     reach, stretch = span - 1, span * STRETCH_WINDOWS
-    rows = obs.where(F.col("ts").isNotNull()).select(
-        *keys, F.floor(F.unix_micros("ts") / F.lit(slot_us)).alias("_slot"),
-        F.struct("ts", "car", "motorbike", "bus", "truck", F.col("traffic_status").alias("status")).alias("_row"),
-    )
-    in_slot = F.row_number().over(Window.partitionBy(*keys, "_slot").orderBy("_row"))
-    slots = (
-        rows.withColumn("_no", in_slot).where(F.col("_no") <= size + 1)
-        .groupBy(*keys, "_slot").agg(F.collect_list("_row").alias("_rows"))
-    )
 
     def stretch_of(slot: Column) -> Column:
         return F.floor(slot / F.lit(stretch))
@@ -76,18 +64,42 @@ def complete_windows(obs: DataFrame, keys=("camera_id",), size: int = SEQUENCE_L
     order = Window.partitionBy(*keys, "_stretch").orderBy("_slot")
     seen = slots.withColumn("_stretch", F.explode(near)).select(
         "*", F.lag("_slot").over(order).alias("_before"),
-        F.collect_list(F.struct("_slot", "_rows")).over(order.rangeBetween(0, reach)).alias("_ahead"),
+        F.collect_list(F.struct("_slot", *values)).over(order.rangeBetween(0, reach)).alias("_ahead"),
     ).where(F.col("_stretch") == stretch_of(slot))
     # Each window belongs to its first slot that has a row: it starts there, or in the empty slots before.
     starts = F.sequence(F.greatest(slot - F.lit(reach), F.col("_before") + F.lit(1)), slot)
     starts = F.filter(starts, lambda s: F.pmod(s, F.lit(stride)) == 0)
-    inside = F.filter("_ahead", lambda a: a["_slot"] < F.col("_first") + F.lit(span))
+    return seen.select(*keys, F.explode(starts).alias("_first"), "_ahead").select(
+        *keys, "_first", F.filter("_ahead", lambda a: a["_slot"] < F.col("_first") + F.lit(span)).alias("_inside"))
+
+
+def _slot(length_s: int, step_s: int) -> Column:
+    return F.floor(F.unix_micros("ts") / F.lit(math.gcd(length_s, step_s) * 1_000_000)).alias("_slot")
+
+
+def complete_windows(obs: DataFrame, keys=("camera_id",), size: int = SEQUENCE_LENGTH,
+                     length_s: int = WINDOW_SECONDS, step_s: int = SLIDE_SECONDS) -> DataFrame:
+    """Windows holding exactly ``size`` rows, each with its rows as a sorted ``sequence``.
+
+    ``obs`` needs the keys, ts, the four counts and traffic_status. The
+    sequence is sorted by (ts, car, motorbike, bus, truck, status), copies kept.
+    """
+    keys = list(keys)
+    rows = obs.where(F.col("ts").isNotNull()).select(
+        *keys, _slot(length_s, step_s),
+        F.struct("ts", "car", "motorbike", "bus", "truck", F.col("traffic_status").alias("status")).alias("_row"),
+    )
+    in_slot = F.row_number().over(Window.partitionBy(*keys, "_slot").orderBy("_row"))
+    slots = (
+        rows.withColumn("_no", in_slot).where(F.col("_no") <= size + 1)
+        .groupBy(*keys, "_slot").agg(F.collect_list("_row").alias("_rows"))
+    )
     found = (
-        seen.select(*keys, F.explode(starts).alias("_first"), "_ahead")
-        .select(*keys, "_first", F.flatten(F.transform(inside, lambda a: a["_rows"])).alias("_rows"))
+        _windows_of_slots(slots, keys, ["_rows"], length_s, step_s)
+        .select(*keys, "_first", F.flatten(F.transform("_inside", lambda a: a["_rows"])).alias("_rows"))
         .where(F.size("_rows") == size)
     )
-    start_us = F.col("_first") * F.lit(slot_us)
+    start_us = F.col("_first") * F.lit(math.gcd(length_s, step_s) * 1_000_000)
     return found.select(
         *keys, F.timestamp_micros(start_us).alias("window_start"),
         F.timestamp_micros(start_us + F.lit(length_s * 1_000_000)).alias("window_end"),
@@ -95,22 +107,73 @@ def complete_windows(obs: DataFrame, keys=("camera_id",), size: int = SEQUENCE_L
     )
 
 
+def window_counts(obs: DataFrame, counts: dict[str, Column], keys=("camera_id",), length_s: int = WINDOW_SECONDS,
+                  step_s: int = SLIDE_SECONDS) -> DataFrame:
+    """For every window with a row, how many of its rows meet each condition in ``counts``.
+
+    Rows are counted by slot first, so only counts are shuffled and windows are never spread over their rows.
+    """
+    keys, names = list(keys), list(counts)
+    slots = obs.where(F.col("ts").isNotNull()).withColumn("_slot", _slot(length_s, step_s)).groupBy(*keys, "_slot").agg(
+        *[F.count_if(c).alias(n) for n, c in counts.items()])
+
+    def total(name: str) -> Column:
+        return F.aggregate("_inside", F.lit(0).cast("long"), lambda t, a: t + a[name]).alias(name)
+
+    return _windows_of_slots(slots, keys, names, length_s, step_s).select(*keys, *map(total, names))
+
+
 def window_fill(obs: DataFrame, keys=("camera_id",), size: int = SEQUENCE_LENGTH,
                 length_s: int = WINDOW_SECONDS, step_s: int = SLIDE_SECONDS) -> DataFrame:
     """Per key: windows holding 1..size-1 rows, exactly size rows, and more."""
     keys = list(keys)
-    per_window = (
-        assign_windows(obs.select(*keys, "ts"), keys, length_s, step_s)
-        .groupBy(*keys, "window_start")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    return per_window.groupBy(*keys).agg(
+    return window_counts(obs, {"n": F.lit(True)}, keys, length_s, step_s).groupBy(*keys).agg(
         F.count_if(F.col("n") < size).alias("short_windows"),
         F.count_if(F.col("n") == size).alias("complete_windows"),
         F.count_if(F.col("n") > size).alias("over_windows"),
     )
 
 
+def gap_filled_windows(obs: DataFrame, size: int = SEQUENCE_LENGTH, step_s: int = SLIDE_SECONDS, most_filled: int = 4) -> DataFrame:
+    """Windows of ``size`` slots that end in an observed slot, short gaps filled from the slot before.
+
+    A slot has the counts of its latest observation; an empty one takes those
+    of the latest slot with some, up to ``most_filled`` slots earlier. Each
+    window has window_start, window_end, filled_slots and its slots in order as
+    ``sequence``, whose times are the slots' starts.
+    """
+    counts = ("car", "motorbike", "bus", "truck")
+    order = ("ts", "kafka_ts", "topic", "partition", "offset")
+    slots = obs.where(F.col("ts").isNotNull()).groupBy("camera_id", _slot(step_s, step_s)).agg(
+        F.max(F.struct(*order, *counts)).alias("r")).select("camera_id", "_slot", *[f"r.{c}" for c in counts])
+    reach, stretch = size - 1 + most_filled, size * STRETCH_WINDOWS
+    slot = F.col("_slot")
+
+    def stretch_of(at: Column) -> Column:
+        return F.floor(at / F.lit(stretch))
+
+    # A slot near the end of its stretch is seen from the next one too.
+    behind = Window.partitionBy("camera_id", "_stretch").orderBy("_slot").rangeBetween(-reach, 0)
+    near = F.array_distinct(F.array(stretch_of(slot), stretch_of(slot + F.lit(reach))))
+    seen = slots.withColumn("_stretch", F.explode(near)).select(
+        "camera_id", "_slot", "_stretch", F.collect_list(F.struct("_slot", *counts)).over(behind).alias("_behind")
+    ).where(F.col("_stretch") == stretch_of(slot))
+
+    def source(at: Column) -> Column:
+        usable = F.filter("_behind", lambda b: b["_slot"].between(at - F.lit(most_filled), at))
+        found = F.try_element_at(usable, F.lit(-1))
+        return F.struct(F.timestamp_micros(at * F.lit(step_s * 1_000_000)).alias("ts"), *[found[c].alias(c) for c in counts],
+                        (found["_slot"] < at).alias("filled"))
+
+    first = slot - F.lit(size - 1)
+    start_us = first * F.lit(step_s * 1_000_000)
+    return seen.select("camera_id", F.timestamp_micros(start_us).alias("window_start"),
+                       F.timestamp_micros(start_us + F.lit(size * step_s * 1_000_000)).alias("window_end"),
+                       F.transform(F.sequence(first, slot), source).alias("sequence")).where(
+        F.forall("sequence", lambda s: s["filled"].isNotNull())).withColumn(
+        "filled_slots", F.size(F.filter("sequence", lambda s: s["filled"])))
+
+
 def window_congestion(sequences: DataFrame, keys=("camera_id",)) -> DataFrame:
     """Vehicle total, latest and highest computed grade of each complete window."""
     keys = list(keys)

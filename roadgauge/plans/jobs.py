@@ -15,7 +15,7 @@ from roadgauge.constants import FACTORY_DEFAULT_ID, LATE_SECONDS, WINDOW_SECONDS
 from roadgauge.functions.congestion import computed_grade, congestion_score, vehicle_total
 from roadgauge.functions.text import location_key
 from roadgauge.functions.timeparse import local_date, utc_hour, weekday
-from roadgauge.operators import broker, crawl, frames, profiles, promotion, registry, series, training, windows
+from roadgauge.operators import broker, crawl, drift, frames, profiles, promotion, registry, series, training, windows
 from roadgauge.operators.forecast import label_of, load_bundle, log_loss, score_sequences, standardized_steps
 from roadgauge.operators.forecast import validate_bundle as _validate_bundle
 from roadgauge.sources import log as logsrc
@@ -167,11 +167,7 @@ def top_congested_windows(spark: SparkSession, folder: str) -> DataFrame:
 def late_row_window_impact(spark: SparkSession, folder: str) -> DataFrame:
     c = _clean(spark, folder)
     late = (F.unix_micros("kafka_ts") - F.unix_micros("ts")) > F.lit(LATE_SECONDS * 1_000_000)
-    rows = c.select("camera_id", "ts", late.alias("late"))
-    expanded = windows.assign_windows(rows)
-    per = expanded.groupBy("camera_id", "window_start").agg(
-        F.count(F.lit(1)).alias("n_all"), F.count_if(~F.col("late")).alias("n_on_time")
-    )
+    per = windows.window_counts(c, {"n_all": F.lit(True), "n_on_time": ~late})
     return per.groupBy("camera_id").agg(
         F.count_if(F.col("n_all") == 12).alias("complete_all"),
         F.count_if(F.col("n_on_time") == 12).alias("complete_on_time"),
@@ -265,6 +261,11 @@ def ingest_frame_observations(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def frozen_cameras(spark: SparkSession, folder: str) -> DataFrame:
+    """Stretches in which a camera sends the same image again and again."""
+    return frames.frozen_stretches(_t(spark, folder, "camera_images"))
+
+
 def ingest_topic_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return frames.topic_delivery(ingest_frame_observations(spark, folder), _clean(spark, folder))
 
@@ -375,6 +376,19 @@ def window_forecast_batch(spark: SparkSession, folder: str) -> DataFrame:
     return _forecasts(windows.complete_windows(_clean(spark, folder)), _bundle(spark, folder))
 
 
+def forecast_through_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecasts where single captures are missing: short gaps take the counts of the capture before."""
+    filled, bundle = windows.gap_filled_windows(_clean(spark, folder)), _bundle(spark, folder)
+    keys = ("camera_id", "window_start", "window_end", "filled_slots")
+    x = filled.select(*keys, standardized_steps(F.col("sequence"), bundle["mean"], bundle["scale"]).alias("x"))
+    return score_sequences(x, bundle, keep=keys).select(*keys, label_of(F.col("predicted_index"), bundle["labels"]).alias("predicted_grade"))
+
+
+def feature_drift_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's distance from the training log, to tell when to retrain."""
+    return drift.drift_by_day(read_traffic_log(spark, folder), _clean(spark, folder))
+
+
 def camera_status_board(spark: SparkSession, folder: str) -> DataFrame:
     """Every registered camera's latest grade, silence and forecast.
 
