@@ -3,11 +3,14 @@
 Fast Hadamard transforms with random signs rotate each vector, and the signed
 axis nearest to it is its bucket in one hash table. A query looks into the
 buckets of its nearest few axes in each table, and all vectors found there are
-ranked by their inner product with it.
+ranked by their inner product with it. Vectors of similar length are hashed
+together, so that a few long ones don't push all others into one corner. A
+query that finds too few vectors is compared with all of them.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,6 +27,8 @@ TABLES = 8
 PROBED = 8
 #: Vectors of one bucket that a task compares at once; larger buckets are split.
 BLOCK = 20_000
+#: The longest vector of a band is at most so many times as long as the shortest.
+BAND = 1.25
 SEED = 11
 
 
@@ -75,8 +80,11 @@ def find_neighbours(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFr
         .groupBy("a", "b").agg(F.min_by("v", "vec_id").alias("v"), F.sort_array(F.collect_list("vec_id")).alias("ids"))
         .join(asked.select("a", "b").distinct().withColumn("asks", F.lit(True)), ["a", "b"], "left"), "vectors")
     norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))
-    shortest, longest = known.agg(F.min(norm), F.max(norm)).first()
-    even = shortest is None or longest <= shortest * 1.0001
+    band = F.floor(F.log(norm) / math.log(BAND))
+    # For each vector size, a row for each band: doubles have room for some thousands.
+    bands: dict[int, dict[int, tuple[float, float]]] = {}
+    for r in known.groupBy(F.size("v").alias("size"), band.alias("band")).agg(F.min(norm).alias("low"), F.max(norm).alias("high")).collect():
+        bands.setdefault(r["size"], {})[r["band"]] = (r["low"], r["high"])
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -84,23 +92,27 @@ def find_neighbours(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFr
             for size, same in part.groupby(part["v"].map(len)):
                 x = np.stack(same["v"].to_numpy())
                 norms = np.linalg.norm(x, axis=1, keepdims=True)
-                # One more coordinate makes all vectors equally long, so that the nearest has the largest inner product.
-                stored_as = x if even else np.hstack([x / longest, np.sqrt(np.maximum(0, 1 - (norms / longest) ** 2))])
                 asks = same["asks"].notna().to_numpy()
-                asked_as = (x if even else np.hstack([x / norms, norms * 0]))[asks]
-                probes = max(1, (2 << max(1, stored_as.shape[1] - 1).bit_length()) // PROBED)
-                for query, which, found in ((False, same, buckets(stored_as, 1)), (True, same[asks], buckets(asked_as, probes))):
-                    for table_keys in found:
-                        out = which.loc[which.index.repeat(table_keys.shape[1]), ["a", "b", "v", "ids"]]
-                        yield pa.RecordBatch.from_pandas(
-                            out.assign(size=size, bucket=table_keys.ravel(), query=query), schema=schema, preserve_index=False)
+                for number, (shortest, longest) in bands[size].items():
+                    own = (same["band"] == number).to_numpy()
+                    # One more coordinate makes all vectors equally long, so that the nearest has the largest inner product.
+                    even = longest <= shortest * 1.0001
+                    stored_as = x[own] if even else np.hstack([x[own] / longest, np.sqrt(np.maximum(0, 1 - (norms[own] / longest) ** 2))])
+                    asked_as = x[asks] if even else np.hstack([x[asks] / norms[asks], norms[asks] * 0])
+                    probes = max(1, (2 << max(1, stored_as.shape[1] - 1).bit_length()) // PROBED)
+                    for query, which, vectors_as, n in ((False, same[own], stored_as, 1), (True, same[asks], asked_as, probes)):
+                        for table_keys in buckets(vectors_as, n) if len(which) else ():
+                            out = which.loc[which.index.repeat(table_keys.shape[1]), ["a", "b", "v", "ids", "band"]]
+                            yield pa.RecordBatch.from_pandas(
+                                out.assign(size=size, band=number, bucket=table_keys.ravel(), query=query), schema=schema, preserve_index=False)
 
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("v", pa.list_(pa.float64())), ("ids", pa.list_(pa.int64())),
-                        ("size", pa.int64()), ("bucket", pa.int64()), ("query", pa.bool_())])
-    index = stored(known.select("a", "b", "v", "ids", "asks").mapInArrow(
-        hashed, "a long, b long, v array<double>, ids array<long>, size long, bucket long, query boolean"), "buckets")
-    # At most one row for each table, signed axis and vector length.
-    blocks = F.broadcast(index.where("NOT query").groupBy("size", "bucket").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("n")))
+                        ("size", pa.int64()), ("band", pa.int64()), ("bucket", pa.int64()), ("query", pa.bool_())])
+    index = stored(known.select("a", "b", "v", "ids", "asks", band.alias("band")).mapInArrow(
+        hashed, "a long, b long, v array<double>, ids array<long>, size long, band long, bucket long, query boolean"), "buckets")
+    place_of = ["size", "band", "bucket"]
+    # At most one row for each table, signed axis, band and vector size.
+    blocks = F.broadcast(index.where("NOT query").groupBy(*place_of).agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("n")))
     block = F.when(F.col("query"), F.sequence(F.lit(0), F.col("n") - 1)).otherwise(F.array(F.pmod("a", "n").cast("int")))
 
     def nearest(group: pd.DataFrame) -> pd.DataFrame:
@@ -120,13 +132,25 @@ def find_neighbours(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFr
                     parts.append((a, b, ids[near], s[owner[near]]))
         return pd.DataFrame(parts, columns=["a", "b", "vec_ids", "scores"])
 
-    found = (
-        index.join(blocks, ["size", "bucket"]).withColumn("block", F.explode(block))
-        .groupBy("size", "bucket", "block").applyInPandas(nearest, "a long, b long, vec_ids array<long>, scores array<double>")
-        .select("a", "b", F.explode(F.arrays_zip("vec_ids", "scores")).alias("x"))
-        # The last bits of a sum depend on how many rows were multiplied at once.
-        .groupBy("a", "b", F.col("x.vec_ids").alias("vec_id")).agg(F.max("x.scores").alias("score"))
-    )
+    def compared(rows: DataFrame, *group: str) -> DataFrame:
+        return (
+            rows.groupBy(*group).applyInPandas(nearest, "a long, b long, vec_ids array<long>, scores array<double>")
+            .select("a", "b", F.explode(F.arrays_zip("vec_ids", "scores")).alias("x")).select("a", "b", F.col("x.vec_ids").alias("vec_id"), F.col("x.scores").alias("score"))
+        )
+
+    met = stored(compared(index.join(blocks, place_of).withColumn("block", F.explode(block)), *place_of, "block"), "found")
+    enough = met.groupBy("a", "b").agg(F.count_distinct("vec_id").alias("n")).where(F.col("n") > k)
+    few = stored(known.where("asks").join(enough, ["a", "b"], "left_anti").select("a", "b", "v", "ids"), "found-few")
+    if not few.isEmpty():
+        # All vectors in blocks, against the queries in blocks.
+        sides = []
+        for rows, others, query in ((few, known, True), (known, few, False)):
+            own, theirs = (max(1, math.ceil(t.count() / BLOCK)) for t in (rows, others))
+            mine, met_by = F.pmod("a", F.lit(own)).cast("int"), F.explode(F.sequence(F.lit(0), F.lit(theirs - 1)))
+            sides.append(rows.select("a", "b", "v", "ids", F.size("v").alias("size"), F.lit(query).alias("query"), mine.alias("i" if query else "j"), met_by.alias("j" if query else "i")))
+        met = met.unionByName(compared(sides[0].unionByName(sides[1]), "size", "i", "j"))
+    # The last bits of a sum depend on how many rows were multiplied at once.
+    found = met.groupBy("a", "b", "vec_id").agg(F.max("score").alias("score"))
     best = Window.partitionBy("a", "b").orderBy(F.desc("score"), "vec_id")
     found = found.withColumn("place", F.row_number().over(best)).where(F.col("place") <= k + 1)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("place"))

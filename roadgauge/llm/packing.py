@@ -3,8 +3,9 @@
 Each task packs the documents of its own input split, so nothing is shuffled
 and a lost task packs the same rows again. A document's whole windows stand
 alone; the rest goes to the fill level that keeps the sum of squared counts of
-partly filled windows smallest. Windows still open at the end of a task are
-filled up from the emptiest ones, so a task leaves at most one padded window.
+partly filled windows smallest, which keeps few of them open. At the end of a
+task those are filled up from the emptiest ones, so it leaves at most one
+padded window.
 """
 
 from __future__ import annotations
@@ -22,8 +23,6 @@ from roadgauge.llm.common import table, tokenizer_file
 from roadgauge.llm.encoding import TokenEncoder
 
 SCHEMA = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
-#: Open windows a task holds before it fills them up from one another.
-MOST_OPEN = 4096
 
 
 class Packer:
@@ -41,8 +40,6 @@ class Packer:
             self._close([[doc_id, at, ids[at : at + self.capacity], len(ids)]])
         if whole < len(ids):
             self._place([doc_id, whole, ids[whole:], len(ids)])
-        if self.levels.sum() > MOST_OPEN:
-            self.fill_up()
 
     def _place(self, piece: list) -> None:
         size, n = len(piece[2]), self.levels
