@@ -29,8 +29,6 @@ from roadgauge.llm.common import fold, scratch_path, stored, table
 CHUNK = 3_000_000
 #: Counts up to this are discounted.
 DISCOUNTED = 5
-#: Longer n-grams that stand only once back off; their share of the counts goes to the backoff weight.
-LEAST_COUNT = 2
 _END = b" \xff "  # a byte that UTF-8 never has: no word is like it
 _SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
 _BYTES = np.random.default_rng(5).integers(0, 1 << 64, (64, 256), np.uint64)
@@ -111,10 +109,7 @@ def parts_for(docs: DataFrame) -> int:
 
 
 def count_ngrams(docs: DataFrame, order: int, parts: int) -> DataFrame:
-    """All n-grams of `docs` that the model keeps: n, history, last, count; times is 1.
-
-    N-grams under LEAST_COUNT are summed up: without names, `times` says how many have that count.
-    """
+    """All n-grams of `docs`: n, history, last, count."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts in _chunks(batches):
             for n, grams, history, last, _ in _grams(*word_hashes(texts), order):
@@ -144,19 +139,13 @@ def count_ngrams(docs: DataFrame, order: int, parts: int) -> DataFrame:
             counts.append(numbers(r["counts"], r["n_grams"], np.uint32))
         history, last, counts = map(np.concatenate, (history, last, counts))
         _, at, inverse = np.unique(last if n == 1 else join_hashes(history, last, n), return_index=True, return_inverse=True)
-        total = np.bincount(inverse, counts).astype(np.int64)
-        keep = total >= (1 if n == 1 else LEAST_COUNT)
-        rare, times = np.unique(total[~keep], return_counts=True)
-        named = [np.append(x.view(np.int64), np.zeros(len(rare), np.int64)) for x in (history[at][keep], last[at][keep])]
-        unnamed = np.append(np.zeros(keep.sum(), bool), np.ones(len(rare), bool))
-        return pa.table([pa.array(np.full(len(unnamed), n)), *[pa.array(x, mask=unnamed) for x in named],
-                         pa.array(np.append(total[keep], rare)), pa.array(np.append(np.ones(keep.sum(), np.int64), times))],
-                        names=["n", "history", "last", "count", "times"])
+        named = [pa.array(x[at].view(np.int64)) for x in (history, last)]
+        return pa.table([pa.array(np.full(len(at), n)), *named, pa.array(np.bincount(inverse, counts).astype(np.int64))], names=["n", "history", "last", "count"])
 
     merge.__annotations__ = {"rows": pa.Table, "return": pa.Table}
     return (
         docs.select(F.lit(0), "text").mapInArrow(count, "n long, part long, n_histories long, n_grams long, histories binary, runs binary, last binary, counts binary")
-        .groupBy("n", "part").applyInArrow(merge, "n long, history long, last long, count long, times long")
+        .groupBy("n", "part").applyInArrow(merge, "n long, history long, last long, count long")
     )
 
 
@@ -182,7 +171,7 @@ class Model:
         self.values, self.tokens, self.words, self.unknown = values, tokens, words, unknown
 
 
-def train(docs: DataFrame, order: int = 2) -> Model:
+def train(docs: DataFrame, order: int = 3) -> Model:
     """Fit the model on all texts of `docs`; a null text has only its end.
 
     A text's log probability is a sum over its n-grams of all lengths. A word
@@ -193,9 +182,9 @@ def train(docs: DataFrame, order: int = 2) -> Model:
     ship_by_value()
     spark, path = docs.sparkSession, scratch_path(docs.sparkSession, "ngrams")
     count_ngrams(docs, order, parts_for(docs)).write.partitionBy("n").parquet(path)
-    counts = spark.read.schema("history long, last long, count long, times long, n int").parquet(path)
+    counts = spark.read.schema("history long, last long, count long, n int").parquet(path)
     often = {}
-    for r in counts.where(F.col("count") <= DISCOUNTED + 1).groupBy("n", "count").agg(F.sum("times").alias("t")).collect():
+    for r in counts.where(F.col("count") <= DISCOUNTED + 1).groupBy("n", "count").agg(F.count(F.lit(1)).alias("t")).collect():
         often.setdefault(r["n"], {})[r["count"]] = r["t"]
     one = counts.where("n = 1")
     total, words = one.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1))).first()
@@ -209,7 +198,7 @@ def train(docs: DataFrame, order: int = 2) -> Model:
     values = below.select(F.lit(1).alias("n"), "gram", F.log10("p").alias("value"), "count")
     for n in range(2, order + 1):
         seen = (
-            counts.where((F.col("n") == n) & F.col("last").isNotNull()).select("history", "last", discounted(n).cast("float").alias("mass"))
+            counts.where(F.col("n") == n).select("history", "last", discounted(n).cast("float").alias("mass"))
             .join(below.select(F.col("gram").alias("last"), F.col("p").cast("float").alias("shorter")), "last")
         )
         seen = stored(seen, "seen-ngrams")
@@ -230,7 +219,7 @@ def train(docs: DataFrame, order: int = 2) -> Model:
     return Model(values, total, words, math.log10(unknown))
 
 
-def score_texts(docs: DataFrame, model: Model, order: int = 2) -> DataFrame:
+def score_texts(docs: DataFrame, model: Model, order: int = 3) -> DataFrame:
     """doc_id, n_tokens, n_known, base_score and score of each row of `docs` (doc_id, text).
 
     `score` is the text's log10 probability, its end included; `base_score`
