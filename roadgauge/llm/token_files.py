@@ -147,6 +147,34 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     return blocks.mapInArrow(decode, READ_SCHEMA)
 
 
+def read_documents(spark: SparkSession, path: str, doc_ids: list[int]) -> DataFrame:
+    """The ids of a few documents: doc_id, n_tokens and ids, as `read_token_files` gives them.
+
+    Only blocks that hold one of them are looked into, and there only the
+    documents' own bounds are decoded. An unknown doc_id gives no row, one
+    that several documents share a row for each.
+    """
+    ship_by_value()
+    asked = set(doc_ids)
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for b in batch.to_pylist():
+                ends = EliasFano(b["low_bits"], b["low"], b["high"], b["samples"], len(b["doc_ids"]))
+                found = []
+                for i, doc_id in enumerate(b["doc_ids"]):
+                    if doc_id in asked:
+                        start, end = ends.select(i - 1) if i else 0, ends.select(i)
+                        ids = np.frombuffer(b["ids"], f"<u{b['id_bytes']}", end - start, start * b["id_bytes"])
+                        found.append((doc_id, end - start, ids.astype("<u4").tobytes()))
+                yield pa.record_batch([pa.array([f[k] for f in found], t) for k, t in enumerate((pa.int64(), pa.int64(), pa.binary()))],
+                                      names=["doc_id", "n_tokens", "ids"])
+
+    blocks = spark.read.schema(BLOCK_SCHEMA).parquet(path)
+    held = F.arrays_overlap("doc_ids", F.array(*[F.lit(i) for i in sorted(asked)]).cast("array<bigint>"))
+    return blocks.where(held).mapInArrow(look_up, "doc_id long, n_tokens long, ids binary")
+
+
 def stored_token_documents(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
     """Write the folder's documents as token files, read them back and give each document's place and checksum."""
     path = scratch_path(spark, "token-files")

@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 from roadgauge.llm.encoding import TokenEncoder
 from roadgauge.llm.packing import pack_documents
 from roadgauge.llm.subwords import PrefixEncoder, encode_pieces
-from roadgauge.llm.token_files import EliasFano, read_token_files, write_token_files
+from roadgauge.llm.token_files import EliasFano, read_documents, read_token_files, write_token_files
 
 
 def expected(tokenizers, docs):
@@ -80,3 +80,11 @@ def test_encoder_is_freed_with_its_automaton(tokenizers):
     del encoder
     gc.collect()
     assert seen() is None
+
+
+def test_single_documents_are_found(spark, odd_docs, tokenizers, tmp_path):
+    path = str(tmp_path / "ids")
+    write_token_files(odd_docs, path, os.path.join(tokenizers, "byte_bpe_50k.json"), block_tokens=20)
+    every = sorted((r.doc_id, r.n_tokens, bytes(r.ids)) for r in read_token_files(spark, path).collect() if r.doc_id in (1, 5, 6))
+    assert sorted((r.doc_id, r.n_tokens, bytes(r.ids)) for r in read_documents(spark, path, [5, 6, 1, 77]).collect()) == every
+    assert len(every) == 4 and read_documents(spark, path, []).count() == 0
