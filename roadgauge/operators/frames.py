@@ -29,6 +29,11 @@ def _is_jpeg() -> Column:
     return F.coalesce(F.substring("content", 1, 2) == F.lit(JPEG_MAGIC), F.lit(False))
 
 
+def is_grey_image() -> Column:
+    """Whether ``image`` is one of the small grey images, header and pixels complete."""
+    return (F.length("image") == GREY_BYTES) & (F.substring("image", 1, len(GREY_HEADER)) == F.lit(GREY_HEADER))
+
+
 def class_names() -> Column:
     """COCO class id → vehicle name, null for classes that are not vehicles."""
     pairs = []
@@ -191,9 +196,8 @@ def frozen_stretches(images: DataFrame) -> DataFrame:
     Null and broken images are passed over; images stored twice count once.
     Images are compared by a digest, so their bytes are never sorted.
     """
-    whole = (F.length("image") == GREY_BYTES) & (F.substring("image", 1, len(GREY_HEADER)) == F.lit(GREY_HEADER))
     order = ["captured_at", "image_id"]
-    rows = images.where(whole).select("camera_id", *order, F.sha2("image", 256).alias("digest")).dropDuplicates(["image_id"])
+    rows = images.where(is_grey_image()).select("camera_id", *order, F.sha2("image", 256).alias("digest")).dropDuplicates(["image_id"])
     rows = previous_row(with_bucket(rows, "captured_at"), ["camera_id"], order, ["digest"])
     rows = rows.withColumn("_new", ~F.col("digest").eqNullSafe(F.col("prev_digest")))
     runs = running_count(rows, ["camera_id"], order, "_new", "_run").groupBy("camera_id", "_run").agg(

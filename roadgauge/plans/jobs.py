@@ -15,7 +15,7 @@ from roadgauge.constants import FACTORY_DEFAULT_ID, LATE_SECONDS, WINDOW_SECONDS
 from roadgauge.functions.congestion import computed_grade, congestion_score, vehicle_total
 from roadgauge.functions.text import location_key
 from roadgauge.functions.timeparse import local_date, utc_hour, weekday
-from roadgauge.operators import broker, crawl, drift, frames, profiles, promotion, registry, series, training, windows
+from roadgauge.operators import broker, crawl, detector, drift, frames, profiles, promotion, registry, series, training, windows
 from roadgauge.operators.forecast import label_of, load_bundle, log_loss, score_sequences, standardized_steps
 from roadgauge.operators.forecast import validate_bundle as _validate_bundle
 from roadgauge.sources import log as logsrc
@@ -261,6 +261,16 @@ def ingest_frame_observations(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def fetch_camera_frames(spark: SparkSession, folder: str) -> DataFrame:
+    """Each camera's current image from the address on its latest page, with retries."""
+    return crawl.downloaded(latest_image_urls(spark, folder), _t(spark, folder, "image_responses"))
+
+
+def detect_vehicles(spark: SparkSession, folder: str) -> DataFrame:
+    """Boxes of vehicles and other road users in the small grey camera images."""
+    return detector.detect(_t(spark, folder, "camera_images"), _t(spark, folder, "detector_weights"))
+
+
 def frozen_cameras(spark: SparkSession, folder: str) -> DataFrame:
     """Stretches in which a camera sends the same image again and again."""
     return frames.frozen_stretches(_t(spark, folder, "camera_images"))
