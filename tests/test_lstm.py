@@ -64,3 +64,13 @@ def test_forward_matches_step_by_step_loop():
         p = np.exp(logits - logits.max())
         p = p / p.sum()
         assert np.allclose(lstm.forward(params, x)[r], p)
+
+
+def test_single_precision_is_kept():
+    rng = np.random.default_rng(7)
+    params = {n: p.astype(np.float32) for n, p in _small_params(rng).items()}
+    x = rng.normal(size=(600, 4, 3)).astype(np.float32)
+    loss, grads = lstm.loss_and_grads(params, x, np.zeros(600, int), 0.2, rng)
+    assert np.isfinite(loss) and {g.dtype for g in grads.values()} == {np.dtype(np.float32)}
+    told = lstm.probabilities(params, x)
+    assert told.dtype == np.float32 and np.allclose(told, lstm.forward(params, x), atol=1e-6)
