@@ -153,25 +153,23 @@ def gap_filled_windows(obs: DataFrame, size: int = SEQUENCE_LENGTH, step_s: int
         return F.floor(at / F.lit(stretch))
 
     # A slot near the end of its stretch is seen from the next one too.
-    behind = Window.partitionBy("camera_id", "_stretch").orderBy("_slot").rangeBetween(-reach, 0)
     near = F.array_distinct(F.array(stretch_of(slot), stretch_of(slot + F.lit(reach))))
-    seen = slots.withColumn("_stretch", F.explode(near)).select(
-        "camera_id", "_slot", "_stretch", F.collect_list(F.struct("_slot", *counts)).over(behind).alias("_behind")
-    ).where(F.col("_stretch") == stretch_of(slot))
-
-    def source(at: Column) -> Column:
-        usable = F.filter("_behind", lambda b: b["_slot"].between(at - F.lit(most_filled), at))
-        found = F.try_element_at(usable, F.lit(-1))
-        return F.struct(F.timestamp_micros(at * F.lit(step_s * 1_000_000)).alias("ts"), *[found[c].alias(c) for c in counts],
-                        (found["_slot"] < at).alias("filled"))
-
-    first = slot - F.lit(size - 1)
-    start_us = first * F.lit(step_s * 1_000_000)
-    return seen.select("camera_id", F.timestamp_micros(start_us).alias("window_start"),
-                       F.timestamp_micros(start_us + F.lit(size * step_s * 1_000_000)).alias("window_end"),
-                       F.transform(F.sequence(first, slot), source).alias("sequence")).where(
-        F.forall("sequence", lambda s: s["filled"].isNotNull())).withColumn(
-        "filled_slots", F.size(F.filter("sequence", lambda s: s["filled"])))
+    series = Window.partitionBy("camera_id", "_stretch")
+    seen = slots.withColumn("_stretch", F.explode(near)).withColumn("_next", F.lead("_slot").over(series.orderBy("_slot")))
+    # Each slot fills those after it once; windows then only gather slots that lie side by side.
+    steps = seen.withColumn("_at", F.explode(F.sequence(slot, F.least(slot + F.lit(most_filled), F.col("_next") - F.lit(1)))))
+    start = F.timestamp_micros(F.col("_at") * F.lit(step_s * 1_000_000))
+    filled = (F.col("_at") > slot).alias("filled")
+    last = series.orderBy("_at")
+    ended = last.rowsBetween(1 - size, 0)
+    found = steps.select(
+        "camera_id", "_stretch", "_at", filled, F.lag("_at", size - 1).over(last).alias("_first"),
+        F.collect_list(F.struct(start.alias("ts"), *counts, filled)).over(ended).alias("sequence"),
+        F.sum(filled.cast("int")).over(ended).cast("int").alias("filled_slots"),
+    ).where(~F.col("filled") & (F.col("_first") == F.col("_at") - F.lit(size - 1)) & (F.col("_stretch") == stretch_of(F.col("_at"))))
+    start_us = F.col("_first") * F.lit(step_s * 1_000_000)
+    return found.select("camera_id", F.timestamp_micros(start_us).alias("window_start"),
+                        F.timestamp_micros(start_us + F.lit(size * step_s * 1_000_000)).alias("window_end"), "sequence", "filled_slots")
 
 
 def window_congestion(sequences: DataFrame, keys=("camera_id",)) -> DataFrame:
