@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from roadgauge.operators.frames import frame_observations
 from roadgauge.operators.windows import complete_windows
-from roadgauge.sources.messages import RECORD_SCHEMA, clean_observations
+from roadgauge.sources.messages import RECORD_SCHEMA, clean_observations, decode_records
 from roadgauge.sources.tables import read_table
 from roadgauge.streaming import ingest, jobs
 from roadgauge.streaming.observations import replayed_records
@@ -152,3 +152,23 @@ def test_half_a_batch_is_never_seen(spark, tmp_path):
         commit_once(spark, folder, 0, half)
     commit_once(spark, folder, 0, spark.range(5).write.parquet)
     assert spark.read.parquet(folder).count() == 5
+
+
+def test_update_and_watermark_forecasts_count_resends(spark, data_dir, tmp_path):
+    source = str(data_dir / "sf0.001")
+    bundle = [read_table(spark, source, t) for t in ("lstm_weights", "feature_scaler", "label_classes")]
+    folder = str(tmp_path / "records")
+    put(spark, folder, *BATCHES)
+
+    def complete(batches):
+        valid = decode_records(spark.createDataFrame([r for b in batches for r in b], RECORD_SCHEMA)).where("is_valid")
+        return set(rows(complete_windows(valid), *KEYS))
+
+    after = [complete(BATCHES[:i + 1]) for i in range(4)]
+    told = jobs.forecast_update_mode(spark, folder, str(tmp_path / "update"), *bundle)
+    want = [(i, *w) for i, found in enumerate(after) for w in found - (after[i - 1] if i else set())]
+    assert rows(told, "batch_id", *KEYS) == sorted(want) != []
+    # All records come in one batch, so none is late; the last windows stay open.
+    last = START + timedelta(seconds=15 * 249 - 60)
+    closed = jobs.watermarked_window_forecasts(spark, folder, str(tmp_path / "watermark"), *bundle)
+    assert rows(closed, *KEYS) == sorted(w for w in after[-1] if w[1] + timedelta(seconds=180) <= last) != []
