@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from roadgauge.llm import language_model
 from roadgauge.llm.language_model import discounts, score_texts, train
 
 END = None
@@ -69,3 +70,9 @@ def test_no_documents(spark):
     docs = spark.createDataFrame([(1, None), (2, "a word")], "doc_id long, text string")
     scores = {r.doc_id: r for r in score_texts(docs, train(docs.limit(0))).collect()}
     assert scores[1].n_tokens == 1 and scores[2].n_tokens == 3 and all(math.isfinite(r.score) and r.n_known == 0 for r in scores.values())
+
+
+def test_parts_follow_the_amount_of_text(spark, monkeypatch):
+    docs = spark.range(1000).selectExpr("id AS doc_id", "repeat('word ', 20) AS text")
+    monkeypatch.setattr(language_model, "PART", 1000)
+    assert {language_model.parts_for(docs.repartition(n)) for n in (1, 50)} == {100}
