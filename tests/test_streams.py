@@ -14,7 +14,7 @@ from roadgauge.sources.tables import read_table
 from roadgauge.streaming import ingest, jobs
 from roadgauge.streaming.observations import replayed_records
 from roadgauge.streaming.sinks import commit_once, write_messages
-from roadgauge.streaming.windows import seal_topic, sealed_windows
+from roadgauge.streaming.windows import seal_topic, sealed_windows, window_changes
 
 START = datetime(2026, 3, 2, 7, 58)
 KEYS = ["camera_id", "window_start"]
@@ -55,6 +55,16 @@ def test_window_table_is_right_after_every_batch(spark, tmp_path):
     assert table.count() > 0
 
 
+def test_streams_parse_each_record_once(spark, tmp_path, capsys):
+    put(spark, str(tmp_path), BATCHES[1])
+    stored = spark.read.parquet(str(tmp_path))
+    for found in (sealed_windows, window_changes):
+        found(replayed_records(spark, str(tmp_path))).explain()
+        assert capsys.readouterr().out.count("from_json(") == 1
+    clean_observations(stored).explain()
+    assert capsys.readouterr().out.count("from_json(") == 1
+
+
 def test_windows_are_released_once_and_only_when_sealed(spark, tmp_path):
     folder, out, checkpoint = (str(tmp_path / n) for n in ("records", "out", "checkpoint"))
 
