@@ -7,6 +7,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from roadgauge.functions.congestion import computed_grade
+from roadgauge.operators import series
 from roadgauge.operators.frames import frame_observations
 from roadgauge.operators.windows import complete_windows
 from roadgauge.sources.messages import RECORD_SCHEMA, clean_observations, decode_records
@@ -55,6 +57,25 @@ def test_window_table_is_right_after_every_batch(spark, tmp_path):
     assert table.count() > 0
 
 
+def test_keyed_results_are_right_after_every_batch(spark, tmp_path):
+    folder, work = str(tmp_path / "records"), str(tmp_path / "work")
+    # A made-up jam, which an observation of a free road splits when it comes late.
+    jam = [[record(200 + i, "jam", i, car=90) for i in (0, 1, 2, 4, 5)], [record(210, "jam", 3, car=0, late=900)]]
+    for batch, more in zip(BATCHES, jam):
+        put(spark, folder, batch + more)
+        clean = clean_observations(spark.read.parquet(folder))
+        found = jobs.stream_camera_sessions(spark, folder, work)
+        assert rows(found) == rows(series.sessions(clean).select(*found.columns))
+        alerts = series.heavy_episodes(clean, with_alert=True).select("camera_id", "start_ts", "alert_ts", "peak_grade")
+        assert rows(jobs.stream_congestion_alerts(spark, folder, work)) == rows(alerts)
+        assert alerts.count() == (more is jam[0])
+        found = jobs.stream_dedup_observations(spark, folder, work)
+        assert rows(found) == rows(clean.select(*found.columns))
+        hourly = clean.groupBy("camera_id", F.date_trunc("hour", "ts").alias("h")).agg(
+            F.count("*"), F.sum("car"), F.count_if(computed_grade() >= 4))
+        assert rows(jobs.stream_hourly_vehicle_counts(spark, folder, work), *KEYS, "observations", "car", "heavy") == rows(hourly)
+
+
 def test_streams_parse_each_record_once(spark, tmp_path, capsys):
     put(spark, str(tmp_path), BATCHES[1])
     stored = spark.read.parquet(str(tmp_path))
