@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from roadgauge.constants import LOG_HEADER
 from roadgauge.plans import jobs
-from roadgauge.sources.log import write_log_folder
+from roadgauge.sources.log import read_log, write_log_folder
 from roadgauge.sources.messages import RECORD_SCHEMA, clean_observations, decode_messages, quarantine_reasons
 
 GOOD = b'{"time":"2026-03-02T00:00:00","car":1,"motorbike":2,"bus":3,"truck":4,"total":10,"status":2}'
@@ -35,3 +35,15 @@ def test_page_counts_read_no_html(spark, data_dir):
     pages = jobs._t(spark, str(data_dir / "sf0.001"), "camera_pages").groupBy("camera_id").count()
     plan = pages._jdf.queryExecution().executedPlan().toString()
     assert "html" not in plan.split("ReadSchema")[1]
+
+
+def test_log_lines_are_split_once_whatever_their_length(spark, capsys):
+    # Made-up lines: a plain one, one with a long quoted place, one field too few and one too many.
+    place = 'Main, "North" ' * 2000
+    quoted = place.replace('"', '""')
+    lines = ["1,2,Main,3,2026-03-02T07:58:00,6,1,0", f'1,2,"{quoted}",3,2026-03-02T07:58:00,6,1,0', "1,2,Main,3", "1,2,Main,3,2026-03-02T07:58:00,6,1,0,9"]
+    stored = spark.createDataFrame([("log", i, line) for i, line in enumerate(lines)], "file_name string, line_no int, line string")
+    found = read_log(stored)
+    assert [(r.line_no, r.location, r.motorbike, r.truck) for r in found.orderBy("line_no").collect()] == [(0, "Main", 3, 0), (1, place, 3, 0)]
+    found.explain()
+    assert capsys.readouterr().out.count("from_csv(") == 1
