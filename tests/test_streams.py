@@ -14,7 +14,7 @@ from roadgauge.operators.windows import complete_windows
 from roadgauge.sources.messages import RECORD_SCHEMA, clean_observations, decode_records
 from roadgauge.sources.tables import read_table
 from roadgauge.streaming import ingest, jobs
-from roadgauge.streaming.observations import replayed_records
+from roadgauge.streaming.observations import latest_versions, replayed_records, write_versions
 from roadgauge.streaming.sinks import commit_once, write_messages
 from roadgauge.streaming.windows import seal_topic, sealed_windows, window_changes
 
@@ -72,6 +72,21 @@ def test_keyed_results_are_right_after_every_batch(spark, tmp_path):
         assert rows(jobs.stream_hourly_vehicle_counts(spark, folder, work), *KEYS, "observations", "car", "heavy") == rows(hourly)
 
 
+def test_only_tombstones_end_rows_of_a_changelog(spark, tmp_path, capsys):
+    table = str(tmp_path)
+
+    def add(batch, *found):
+        write_versions(spark.createDataFrame(found, "k int, v string, _deleted boolean"), table, batch)
+
+    add(0, (1, "a", False), (2, "b", False), (None, "c", False))
+    latest_versions(spark, table, ["k"]).explain()
+    assert "Exchange" not in capsys.readouterr().out  # nothing has ended, so nothing is compared
+    add(1, (1, None, True), (1, "d", False), (None, None, True))
+    add(2, (2, None, True))
+    assert rows(latest_versions(spark, table, ["k"])) == [(1, "d")]
+    assert rows(latest_versions(spark, table, ["k"], before=2)) == [(1, "d"), (2, "b")]
+
+
 def test_streams_parse_each_record_once(spark, tmp_path, capsys):
     put(spark, str(tmp_path), BATCHES[1])
     stored = spark.read.parquet(str(tmp_path))
