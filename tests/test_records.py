@@ -22,6 +22,13 @@ def test_only_one_whole_object_is_a_record(spark):
     assert reasons == {1: "bad_json", 2: "bad_json", 3: "bad_json", 4: "bad_json", 5: "no_value", 6: "unknown_shape", 7: "bad_json", 8: "bad_json"}
 
 
+def test_a_key_tells_the_shape_even_without_a_value(spark):
+    more = [b"", b',"timestamp_utc":null', rb',"\u0074imestamp_utc":null', rb',"x":"\n"', b',"x":{"timestamp_utc":1}', b',"x":NaN']
+    records = spark.createDataFrame(
+        [("t", 0, i, None, bytearray(b"cam"), bytearray(GOOD[:-1] + m + b"}")) for i, m in enumerate(more)], RECORD_SCHEMA)
+    assert [r.shape for r in decode_messages(records).orderBy("offset").collect()] == ["flat", "nested", "nested", "flat", "flat", None]
+
+
 def test_log_files_start_with_header_and_are_replaced(spark, tmp_path):
     lines = spark.range(6).repartition(3).select(F.concat(F.col("id"), F.lit(',2,"Đường A, B",3')).alias("line"))
     for _ in range(2):
