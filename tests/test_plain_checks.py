@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from roadgauge.functions.congestion import computed_grade
 from roadgauge.operators.windows import assign_windows, gap_filled_windows, window_counts
 from roadgauge.plans import jobs
 from roadgauge.sources.tables import read_table
@@ -70,3 +71,16 @@ def test_drift_is_the_greatest_distance_of_distributions(spark, data_dir, clean)
         at = np.union1d(own, log[feature])
         shares = [np.searchsorted(np.sort(x), at, "right") / len(x) for x in (own, log[feature].to_numpy())]
         assert n == len(own) and distance == pytest.approx(np.abs(shares[0] - shares[1]).max())
+
+
+def test_backtest_scores_each_window_once(spark, data_dir):
+    folder = str(data_dir / "sf0.001")
+    backtest = jobs.backtest_window_forecasts(spark, folder)
+    assert backtest._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+    seen = defaultdict(list)
+    for r in jobs.clean_observations(spark, folder).select("camera_id", F.unix_micros("ts").alias("us"), *NAMES, computed_grade().alias("grade")).collect():
+        seen[r.camera_id].append(tuple(r[1:]))
+    for r in backtest.select("camera_id", F.unix_micros("window_start").alias("us"), "actual_grade").collect():
+        end = r.us + 180_000_000
+        after = min((o for o in seen[r.camera_id] if end <= o[0] < end + 30_000_000), default=None)
+        assert r.actual_grade == (after and after[-1])
