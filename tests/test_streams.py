@@ -16,7 +16,7 @@ from roadgauge.sources.tables import read_table
 from roadgauge.streaming import ingest, jobs
 from roadgauge.streaming.observations import latest_versions, replayed_records, write_versions
 from roadgauge.streaming.sinks import commit_once, write_messages
-from roadgauge.streaming.windows import seal_topic, sealed_windows, window_changes
+from roadgauge.streaming.windows import _by_stretch, seal_topic, sealed_windows, window_changes
 
 START = datetime(2026, 3, 2, 7, 58)
 KEYS = ["camera_id", "window_start"]
@@ -214,3 +214,8 @@ def test_update_and_watermark_forecasts_count_resends(spark, data_dir, tmp_path)
     last = START + timedelta(seconds=15 * 249 - 60)
     closed = jobs.watermarked_window_forecasts(spark, folder, str(tmp_path / "watermark"), *bundle)
     assert rows(closed, *KEYS) == sorted(w for w in after[-1] if w[1] + timedelta(seconds=180) <= last) != []
+
+
+def test_a_day_of_a_camera_is_held_in_few_states(spark):
+    slots = spark.range(1_000_000, 1_000_000 + 5760).select(F.lit("a").alias("camera_id"), F.col("id").alias("slot"))
+    assert _by_stretch(slots).count().count() <= 6
