@@ -133,3 +133,14 @@ def test_log_lines_quoted_fields_and_bad_lines(spark):
     assert sorted(got) == [2, 3, 7]
     assert got[2]["location"] == 'Junction, North "A"'
     assert got[2]["total_vehicles"] == 3
+
+
+def test_series_of_a_table_in_buckets_leave_its_rows_in_place(spark):
+    obs = _obs(spark, np.arange(0, 9000, 15.0))
+    placed = series.in_buckets(obs).persist()
+    placed.count()
+    for operator in (series.sessions, series.heavy_episodes):
+        found, plain = operator(placed), operator(obs)
+        shuffles = [d._jdf.queryExecution().executedPlan().toString().count("ENSURE_REQUIREMENTS") for d in (found, plain)]
+        assert shuffles[0] < shuffles[1] and set(found.collect()) == set(plain.collect())
+    placed.unpersist()
